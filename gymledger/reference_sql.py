@@ -1,0 +1,34 @@
+"""Plain SQL statements of what the reports return, kept beside the operators
+as ``<name>.sql`` files and used to cross-check them on another engine.
+
+A statement may embed another as a subquery with ``{{other_name}}``; the
+statements read the snapshot tables by their table names.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_ROOT = Path(__file__).resolve().parent
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for p in _ROOT.rglob("*.sql")}
+
+
+def statement(name: str) -> str:
+    files = _files()
+
+    def expand(text: str, depth: int = 0) -> str:
+        if depth > 5:
+            raise ValueError("statement includes nest too deeply")
+        return _INCLUDE.sub(lambda m: "(" + expand(files[m.group(1)].read_text(), depth + 1)
+                            + ")", text)
+
+    return expand(files[name].read_text())
+
+
+def statements() -> dict[str, str]:
+    return {name: statement(name) for name in sorted(_files())}
