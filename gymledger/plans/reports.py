@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gymledger.operators import billing, membership
+from gymledger.operators import billing, changes, membership, schedule
 from gymledger.sources import load_tables
 
 _BILLING_INPUTS = ["members", "member_types", "enrollments", "activities"]
@@ -121,3 +121,120 @@ def members_by_join_month(spark: SparkSession, root: str) -> DataFrame:
 
 def activities_per_member_histogram(spark: SparkSession, root: str) -> DataFrame:
     return membership.activities_per_member_histogram(*_billing_args(spark, root))
+
+
+# --- scheduling ----------------------------------------------------------------
+
+def activity_timetable(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["activities", "timetable", "rooms"])
+    return schedule.activity_timetable(t["activities"], t["timetable"], t["rooms"])
+
+
+def professor_activities(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["professors", "teaching", "activities"])
+    return schedule.professor_activities(t["professors"], t["teaching"], t["activities"])
+
+
+def published_schedule(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["timetable", "activities", "rooms", "teaching", "professors"])
+    return schedule.published_schedule(t["timetable"], t["activities"], t["rooms"],
+                                       t["teaching"], t["professors"])
+
+
+def professor_weekly_load(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["professors", "teaching", "activities", "timetable"])
+    return schedule.professor_weekly_load(t["professors"], t["teaching"], t["activities"],
+                                          t["timetable"])
+
+
+def room_usage_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["rooms", "timetable"])
+    return schedule.room_usage_by_weekday(t["rooms"], t["timetable"])
+
+
+def room_free_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["rooms", "timetable"])
+    return schedule.room_free_windows(t["rooms"], t["timetable"])
+
+
+def hourly_room_load(spark: SparkSession, root: str) -> DataFrame:
+    return schedule.hourly_room_load(load_tables(spark, root, ["timetable"])["timetable"])
+
+
+def expected_attendance_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["timetable", "enrollments", "members", "activities"])
+    return schedule.expected_attendance_by_hour(t["timetable"], t["enrollments"], t["members"],
+                                                t["activities"])
+
+
+def capacity_pressure(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["activities", "enrollments", "members", "timetable", "rooms"])
+    return schedule.capacity_pressure(t["activities"], t["enrollments"], t["members"],
+                                      t["timetable"], t["rooms"])
+
+
+def untaught_activities(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["activities", "timetable", "teaching", "professors"])
+    return schedule.untaught_activities(t["activities"], t["timetable"], t["teaching"],
+                                        t["professors"])
+
+
+def member_weekly_hours(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["members", "enrollments", "activities", "timetable"])
+    return schedule.member_weekly_hours(t["members"], t["enrollments"], t["activities"],
+                                        t["timetable"])
+
+
+def empty_classes(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["activities", "timetable", "enrollments", "members"])
+    return schedule.empty_classes(t["activities"], t["timetable"], t["enrollments"],
+                                  t["members"])
+
+
+def unscheduled_paid_activities(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["activities", "enrollments", "members", "timetable"])
+    return schedule.unscheduled_paid_activities(t["activities"], t["enrollments"],
+                                                t["members"], t["timetable"])
+
+
+# --- data quality ----------------------------------------------------------------
+
+def validate_tables(spark: SparkSession, root: str) -> DataFrame:
+    from gymledger.operators.validate import validate_tables as audit
+    from gymledger.schemas import SNAPSHOT_TABLES
+
+    return audit(load_tables(spark, root, SNAPSHOT_TABLES))
+
+
+# --- enrollment changes -------------------------------------------------------------
+
+def merged_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["enrollments", "enrollment_changes"])
+    return changes.merged_enrollments(t["enrollments"], t["enrollment_changes"])
+
+
+def activity_flow(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["enrollments", "enrollment_changes"])
+    return changes.activity_flow(t["enrollments"], t["enrollment_changes"])
+
+
+def member_churn(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["enrollments", "enrollment_changes", "members"])
+    return changes.member_churn(t["enrollments"], t["enrollment_changes"], t["members"])
+
+
+def daily_enrollment_flow(spark: SparkSession, root: str) -> DataFrame:
+    return changes.daily_enrollment_flow(
+        load_tables(spark, root, ["enrollment_changes"])["enrollment_changes"])
+
+
+def change_log_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["enrollment_changes", "enrollments", "members", "activities"])
+    return changes.change_log_audit(t["enrollment_changes"], t["enrollments"], t["members"],
+                                    t["activities"])
+
+
+def bill_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, _BILLING_INPUTS + ["enrollment_changes"])
+    return changes.bill_changes(t["members"], t["member_types"], t["enrollments"],
+                                t["enrollment_changes"], t["activities"])
