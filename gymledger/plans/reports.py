@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gymledger.operators import billing, changes, membership, schedule
+from gymledger.operators import billing, changes, conflicts, membership, schedule
 from gymledger.sources import load_tables
 
 _BILLING_INPUTS = ["members", "member_types", "enrollments", "activities"]
@@ -238,3 +238,21 @@ def bill_changes(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root, _BILLING_INPUTS + ["enrollment_changes"])
     return changes.bill_changes(t["members"], t["member_types"], t["enrollments"],
                                 t["enrollment_changes"], t["activities"])
+
+
+# --- overlapping slots -------------------------------------------------------------
+
+def room_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return conflicts.room_double_bookings(load_tables(spark, root, ["timetable"])["timetable"])
+
+
+def professor_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["teaching", "timetable", "professors", "activities"])
+    return conflicts.professor_conflicts(t["teaching"], t["timetable"], t["professors"],
+                                         t["activities"])
+
+
+def member_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["enrollments", "members", "activities", "timetable"])
+    return conflicts.member_conflicts(t["enrollments"], t["members"], t["activities"],
+                                      t["timetable"])
