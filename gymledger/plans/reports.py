@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gymledger.operators import billing, changes, conflicts, membership, schedule
+from gymledger.operators import (billing, catalogue, changes, conflicts, membership, popularity,
+                                 schedule, teams)
 from gymledger.sources import load_tables
 
 _BILLING_INPUTS = ["members", "member_types", "enrollments", "activities"]
@@ -256,3 +257,41 @@ def member_conflicts(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root, ["enrollments", "members", "activities", "timetable"])
     return conflicts.member_conflicts(t["enrollments"], t["members"], t["activities"],
                                       t["timetable"])
+
+
+# --- popularity and catalogue -------------------------------------------------------
+
+def activity_popularity_rank(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["enrollments", "members", "activities"])
+    return popularity.activity_popularity_rank(t["enrollments"], t["members"], t["activities"])
+
+
+def approx_distinct_members_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    return popularity.approx_distinct_members_by_activity(
+        load_tables(spark, root, ["enrollments"])["enrollments"])
+
+
+def enrollment_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return popularity.enrollment_heavy_hitters(
+        load_tables(spark, root, ["enrollments"])["enrollments"])
+
+
+def activity_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["enrollments", "members", "activities"])
+    return popularity.activity_pair_affinity(t["enrollments"], t["members"], t["activities"])
+
+
+def duplicate_activity_names(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.duplicate_activity_names(
+        load_tables(spark, root, ["activities"])["activities"])
+
+
+def teaching_groups(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["teaching", "professors", "activities"])
+    return teams.teaching_groups(t["teaching"], t["professors"], t["activities"])
+
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    from gymledger.operators.validate import table_profile as profile
+
+    return profile(load_tables(spark, root))
