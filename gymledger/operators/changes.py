@@ -73,6 +73,23 @@ def pair_outcomes(replayed: DataFrame) -> DataFrame:
                  .alias("last_added_at")))
 
 
+def changed_pair_states(enrollments: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per pair with at least one change: ``held`` after the replay,
+    ``held_at_start``, ``effective`` (some change added or removed it) and,
+    when held, its enrolled_at and from_change as in the merged enrollments."""
+    start = snapshot_pairs(enrollments).withColumn("_in_start", F.lit(True))
+    replayed = replayed_changes(enrollments, changes)
+    outcome = (pair_outcomes(replayed)
+               .join(replayed.groupBy(*PAIR).agg(F.max("effective").alias("effective")), PAIR))
+    from_start = F.col("_in_start").isNotNull() & ~F.coalesce("was_removed", F.lit(False))
+    return (outcome.join(start, PAIR, "left")
+            .select(*PAIR, F.col("held_at_end").alias("held"),
+                    F.col("_in_start").isNotNull().alias("held_at_start"), "effective",
+                    F.when(from_start, F.col("first_enrolled_at"))
+                    .otherwise(F.col("last_added_at")).alias("enrolled_at"),
+                    (~from_start).alias("from_change")))
+
+
 def merged_enrollments(enrollments: DataFrame, changes: DataFrame) -> DataFrame:
     """Pairs held after the replay, with enrolled_at and from_change.
 

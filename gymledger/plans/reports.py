@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gymledger.operators import (billing, catalogue, changes, conflicts, membership, popularity,
                                  schedule, teams)
+from gymledger.plans import jobs
+from gymledger.session import run_dir
 from gymledger.sources import load_tables
 
 _BILLING_INPUTS = ["members", "member_types", "enrollments", "activities"]
@@ -295,3 +297,37 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     from gymledger.operators.validate import table_profile as profile
 
     return profile(load_tables(spark, root))
+
+
+# --- batch jobs, each writing into a fresh folder under the session's shared folder ---
+
+SNAPSHOT_PERIOD = "2026-01"
+
+
+def billing_run(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.billing_run(spark, root, run_dir(spark, "billing_run"), SNAPSHOT_PERIOD)
+
+
+def enrollment_merge(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.enrollment_merge(spark, root, run_dir(spark, "enrollment_merge"))
+
+
+def incremental_rebill(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.incremental_rebill(spark, root, run_dir(spark, "incremental_rebill"))
+
+
+def schedule_publish(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.schedule_publish(spark, root, run_dir(spark, "schedule_publish"))
+
+
+def quarantine_run(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.quarantine_run(spark, root, run_dir(spark, "quarantine_run"))
+
+
+def snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.snapshot_archive(spark, root, run_dir(spark, "snapshot_archive"),
+                                 SNAPSHOT_PERIOD)
+
+
+def member_statement_documents(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.write_statements(spark, root, run_dir(spark, "member_statements"))
