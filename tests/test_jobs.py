@@ -85,3 +85,27 @@ def test_statements_written_as_json_documents(spark, sf0001, scratch):
     assert_same(statements, sf0001, statement("member_statements"))
     lines = spark.read.text(f"{scratch}/statements").count()
     assert lines == statements.count()
+
+
+def test_csv_import_sets_aside_bad_records(spark, scratch):
+    # made-up export lines: a good row, a bad number, a missing field, a quoted
+    # multi-line name, an unparseable date and an empty (NULL) type
+    csv_root = f"{scratch}/csv"
+    os.makedirs(f"{csv_root}/members.csv")
+    with open(f"{csv_root}/members.csv/part-0.csv", "w", encoding="utf-8") as f:
+        f.write("member_id,member_name,member_type,email,joined_on\n"
+                "1,Ann,gold,a@x.org,2020-01-02\n"
+                "x2,Bob,standard,b@x.org,2020-01-03\n"
+                "3,Cid,standard,c@x.org\n"
+                '4,"Dee\nSecond line",gold, d@x.org ,2021-05-06\n'
+                "5,Eve,gold,e@x.org,2021-13-40\n"
+                "6,Fay,,f@x.org,2022-02-02\n")
+    report = jobs.csv_import(spark, csv_root, f"{scratch}/out", tables=["members"]).first()
+    assert (report.rows_read, report.rows_loaded, report.rows_rejected) == (6, 3, 3)
+    loaded = {r.member_id: r for r in spark.read.parquet(f"{scratch}/out/tables/members")
+              .collect()}
+    assert set(loaded) == {1, 4, 6}
+    assert loaded[4].member_name == "Dee\nSecond line" and loaded[4].email == " d@x.org "
+    assert loaded[6].member_type is None
+    rejected = spark.read.parquet(f"{scratch}/out/rejected/members").collect()
+    assert sorted(r.record_number for r in rejected) == [2, 3, 5]
