@@ -19,14 +19,15 @@ def _files() -> dict[str, Path]:
     return {p.stem: p for p in _ROOT.rglob("*.sql")}
 
 
-def statement(name: str) -> str:
+def expand(text: str) -> str:
+    """Replace every ``{{name}}`` include in ``text`` by that statement."""
     files = _files()
 
-    def expand(text: str, depth: int = 0) -> str:
+    def nested(text: str, depth: int = 0) -> str:
         if depth > 5:
             raise ValueError("statement includes nest too deeply")
         def include(m: re.Match) -> str:
-            body = expand(files[m.group(1)].read_text(), depth + 1)
+            body = nested(files[m.group(1)].read_text(), depth + 1)
             for swap in filter(str.strip, m.group(2).split("|")):
                 old, new = (s.strip() for s in swap.split("="))
                 body = re.sub(rf"\b{old}\b", new, body)
@@ -34,7 +35,11 @@ def statement(name: str) -> str:
 
         return _INCLUDE.sub(include, text)
 
-    return expand(files[name].read_text())
+    return nested(text)
+
+
+def statement(name: str) -> str:
+    return expand(_files()[name].read_text())
 
 
 def statements() -> dict[str, str]:

@@ -55,10 +55,14 @@ def upsert_keyed(updates: DataFrame, path: str, key: list[str], buckets: int,
 
     With ``newest_by``, a stored row survives when it is newer than the
     update for its key (greater in those columns), so replaying old updates
-    never rolls a row back.  Returns the number of buckets rewritten.
+    never rolls a row back.  A table that does not exist yet is created
+    from the updates.  Returns the number of buckets rewritten.
     """
     spark = updates.sparkSession
     shared_dir(spark)
+    if not table_exists(spark, path):
+        write_keyed(updates, path, key, buckets, mode="overwrite")
+        return buckets
     # materialised once: it is read for the touched buckets and for the merge
     keyed = updates.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint()
     touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
