@@ -331,3 +331,25 @@ def snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def member_statement_documents(spark: SparkSession, root: str) -> DataFrame:
     return jobs.write_statements(spark, root, run_dir(spark, "member_statements"))
+
+
+# --- models -----------------------------------------------------------------------------
+
+def member_segments(spark: SparkSession, root: str) -> DataFrame:
+    from gymledger.operators.segments import member_segments as segment
+
+    return segment(*_billing_args(spark, root))
+
+
+def activity_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from gymledger.operators.recommend import activity_recommendations as recommend
+
+    t = load_tables(spark, root, ["enrollments", "members", "activities"])
+    return recommend(t["enrollments"], t["members"], t["activities"])
+
+
+def join_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from gymledger.operators.forecast import join_forecast as predict
+
+    t = load_tables(spark, root, ["enrollment_changes", "enrollments"])
+    return predict(t["enrollment_changes"], t["enrollments"])
