@@ -1,5 +1,6 @@
 """Every report with a plain SQL statement returns exactly the statement's
-rows and column names on the sf0.01 sample tables (DuckDB runs the SQL)."""
+rows and column names (DuckDB runs the SQL) on the sf0.01 sample tables and
+on the small tables full of NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -17,9 +18,11 @@ def test_every_statement_has_a_report():
     assert set(statements()) - set(CHECKED) <= helpers
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_report_matches_sql(spark, sf001, name):
+def test_report_matches_sql(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
     sql = statements()[name]
-    df = getattr(reports, name)(spark, sf001)
-    want_cols = [d[0] for d in duck(sf001).execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
-    assert_same(df, sf001, sql, columns=want_cols)
+    df = getattr(reports, name)(spark, root)
+    want_cols = [d[0] for d in duck(root).execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert_same(df, root, sql, columns=want_cols)
