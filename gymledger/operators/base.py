@@ -14,17 +14,32 @@ def unique_members(members: DataFrame) -> DataFrame:
     return members.dropDuplicates(["member_id"])
 
 
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only once its size is checked.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table is left
+    to Spark's own choice (sort-merge or shuffled hash join, with AQE
+    switching to a broadcast at run time if the side turns out small)."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def member_types_lookup(member_types: DataFrame) -> DataFrame:
-    """The membership types, broadcast: the table has a small fixed number of
-    rows (one per type offered), so shipping it to every task is bounded."""
-    return F.broadcast(member_types.select("member_type", "base_fee", "is_gold"))
+    """The membership types (one row per type offered), broadcast to the
+    member-side joins once their row count is checked."""
+    return broadcast_if_small(member_types.select("member_type", "base_fee", "is_gold"))
 
 
 def member_status(members: DataFrame, member_types: DataFrame) -> DataFrame:
     """member_id, member_name, member_type, base_fee, is_gold; exact type
     match, so unknown or NULL types get NULL fee and gold status."""
-    return (unique_members(members)
-            .select("member_id", "member_name", "member_type")
+    # rows sharing a member_id are exact copies, so a distinct over the three
+    # columns used is one row per member, and hashes where a first() would sort
+    return (members.select("member_id", "member_name", "member_type").distinct()
             .join(member_types_lookup(member_types), "member_type", "left"))
 
 
