@@ -42,15 +42,29 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_keyed(df: DataFrame, path: str, key: list[str], buckets: int,
-                mode: str = "errorifexists") -> None:
-    """Write a keyed table whole (its first version, or a full rebuild)."""
-    (df.withColumn(BUCKET, bucket_of(key, buckets))
+                mode: str = "errorifexists", bucket_by: list[str] | None = None) -> None:
+    """Write a keyed table whole (its first version, or a full rebuild).
+
+    Rows are bucketed by ``bucket_by`` (default: the key); bucketing by a
+    prefix of the key keeps all rows of, say, one member in one bucket."""
+    (df.withColumn(BUCKET, bucket_of(bucket_by or key, buckets))
      .repartition(BUCKET)
      .write.mode(mode).partitionBy(BUCKET).parquet(path))
 
 
+def read_for(spark: SparkSession, path: str, keys: DataFrame, bucket_by: list[str],
+             buckets: int) -> DataFrame:
+    """Rows of a keyed table whose ``bucket_by`` values are in ``keys``,
+    reading only the buckets those values hash to."""
+    wanted = [r[0] for r in keys.select(bucket_of(bucket_by, buckets).alias(BUCKET))
+              .distinct().collect()]
+    return (spark.read.parquet(path).where(F.col(BUCKET).isin(wanted))
+            .join(keys.select(*bucket_by).distinct(), bucket_by, "left_semi").drop(BUCKET))
+
+
 def upsert_keyed(updates: DataFrame, path: str, key: list[str], buckets: int,
-                 newest_by: list[str] | None = None) -> int:
+                 newest_by: list[str] | None = None, bucket_by: list[str] | None = None
+                 ) -> int:
     """Insert or replace ``updates`` (same columns as the table) by ``key``.
 
     With ``newest_by``, a stored row survives when it is newer than the
@@ -61,10 +75,10 @@ def upsert_keyed(updates: DataFrame, path: str, key: list[str], buckets: int,
     spark = updates.sparkSession
     shared_dir(spark)
     if not table_exists(spark, path):
-        write_keyed(updates, path, key, buckets, mode="overwrite")
+        write_keyed(updates, path, key, buckets, mode="overwrite", bucket_by=bucket_by)
         return buckets
     # materialised once: it is read for the touched buckets and for the merge
-    keyed = updates.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint()
+    keyed = updates.withColumn(BUCKET, bucket_of(bucket_by or key, buckets)).checkpoint()
     touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
     if not touched:
         return 0

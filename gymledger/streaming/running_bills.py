@@ -1,12 +1,14 @@
 """Members' bills kept current while enrollment changes stream in.
 
 The latest join or leave of every changed pair is kept by a streaming
-aggregate (order-independent, duplicate-proof, checkpointed).  Each
-micro-batch upserts the moved pairs into a pair-state table and rebills just
-the members they belong to: their snapshot pairs, overridden by their pair
-states, priced exactly as a full billing.  The bills table starts as the
-full billing of the snapshot and is upserted by member_id, so a replayed
-batch rewrites the same bills.
+aggregate (order-independent, duplicate-proof, checkpointed).  The job keeps
+two keyed tables, both bucketed by member_id: ``pairs`` (every pair of the
+snapshot and every changed pair, with whether it is held and the change
+that decided it) and ``bills``.  Each micro-batch upserts the moved pairs,
+where the newer change wins, reads back only the buckets of the members
+they belong to, and rebills just those members exactly as a full billing
+would; the bills are upserted by member_id.  Replaying a batch after a
+failure rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from gymledger.operators.base import enrollment_pairs, unique_members
 from gymledger.operators.billing import member_bills
 from gymledger.sources import load_tables
-from gymledger.sources.keyed import read_keyed, table_exists, upsert_keyed, write_keyed
+from gymledger.sources.keyed import (read_for, read_keyed, table_exists, upsert_keyed,
+                                     write_keyed)
 from gymledger.streaming.enrollment_state import PAIR, latest_changes, state_rows
 from gymledger.streaming.feed import change_stream, run_available
 
@@ -25,14 +28,6 @@ BILL_STREAM_COLUMNS = ["member_id", "n_activities", "extras_gross", "discount_to
                        "total_due"]
 
 
-def held_pairs(snapshot: DataFrame, states: DataFrame) -> DataFrame:
-    """Pairs held now: snapshot pairs without a change, plus changed pairs
-    whose latest change is a join."""
-    pairs = enrollment_pairs(snapshot)
-    return (pairs.join(states.select(*PAIR), PAIR, "left_anti")
-            .unionByName(states.where(F.col("enrolled")).select(*PAIR)))
-
-
 def run_running_bills(spark: SparkSession, tables_root: str, source_dir: str,
                       output_root: str, checkpoint: str, buckets: int = 64,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,21 +37,28 @@ def run_running_bills(spark: SparkSession, tables_root: str, source_dir: str,
     members, types, snapshot, activities = (t["members"], t["member_types"], t["enrollments"],
                                             t["activities"])
     root = output_root.rstrip("/")
-    bills_table, state_table = f"{root}/bills", f"{root}/pair_state"
+    bills_table, pairs_table = f"{root}/bills", f"{root}/pairs"
+    by_member = ["member_id"]
+    if not table_exists(spark, pairs_table):
+        write_keyed(enrollment_pairs(snapshot)
+                    .select(*PAIR, F.lit(True).alias("enrolled"),
+                            F.lit(None).cast("bigint").alias("last_change_id"),
+                            F.lit(None).cast("timestamp").alias("last_changed_at")),
+                    pairs_table, PAIR, buckets, mode="overwrite", bucket_by=by_member)
     if not table_exists(spark, bills_table):
         write_keyed(member_bills(members, types, snapshot, activities), bills_table,
-                    ["member_id"], buckets, mode="overwrite")
+                    by_member, buckets, mode="overwrite")
 
     def rebill(batch: DataFrame, batch_id: int) -> None:
         moved = state_rows(batch)
-        upsert_keyed(moved, state_table, PAIR, buckets,
-                     newest_by=["last_changed_at", "last_change_id"])
+        upsert_keyed(moved, pairs_table, PAIR, buckets,
+                     newest_by=["last_changed_at", "last_change_id"], bucket_by=by_member)
         touched = moved.select("member_id").distinct()
-        states = read_keyed(spark, state_table).join(touched, "member_id", "left_semi")
-        pairs = held_pairs(snapshot.join(touched, "member_id", "left_semi"), states)
+        held = (read_for(spark, pairs_table, touched, by_member, buckets)
+                .where(F.col("enrolled")).select(*PAIR))
         bills = member_bills(unique_members(members).join(touched, "member_id", "left_semi"),
-                             types, pairs, activities)
-        upsert_keyed(bills, bills_table, ["member_id"], buckets)
+                             types, held, activities)
+        upsert_keyed(bills, bills_table, by_member, buckets)
 
     latest = latest_changes(change_stream(spark, source_dir, max_files_per_trigger),
                             actions=("join", "leave"))
