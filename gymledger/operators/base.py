@@ -4,7 +4,6 @@ pairs with their existence checks, and valid timetable slots."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gymledger.functions.slots import is_valid_slot
 
@@ -14,24 +13,14 @@ def unique_members(members: DataFrame) -> DataFrame:
     return members.dropDuplicates(["member_id"])
 
 
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only once its size is checked.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is left
-    to Spark's own choice (sort-merge or shuffled hash join, with AQE
-    switching to a broadcast at run time if the side turns out small)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def member_types_lookup(member_types: DataFrame) -> DataFrame:
-    """The membership types (one row per type offered), broadcast to the
-    member-side joins once their row count is checked."""
-    return broadcast_if_small(member_types.select("member_type", "base_fee", "is_gold"))
+    """The membership types (one row per type offered).
+
+    No broadcast hint: Spark broadcasts this side by itself when its size
+    estimate (from the file statistics, or from the runtime statistics
+    under AQE) is under ``spark.sql.autoBroadcastJoinThreshold``, and joins
+    by shuffle otherwise, so the decision always rests on a checked size."""
+    return member_types.select("member_type", "base_fee", "is_gold")
 
 
 def member_status(members: DataFrame, member_types: DataFrame) -> DataFrame:
