@@ -267,3 +267,23 @@ def unscheduled_paid_activities(activities: DataFrame, enrollments: DataFrame,
             .select("activity_id", "activity_name", F.col("enrolled").cast("bigint"),
                     (F.col("extra_fee") * F.col("enrolled")).cast("decimal(18,2)")
                     .alias("monthly_extras")))
+
+
+def room_capacity_by_slot(activities: DataFrame, enrollments: DataFrame, members: DataFrame,
+                          timetable: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Every valid slot of an existing activity in a known room, with the
+    room's capacity, the activity's enrolled members and the seats left
+    (negative when the class is overbooked; NULL when capacity is unknown).
+
+    Enrolled counts are aggregated per activity before they meet the slots,
+    so a popular activity's members are never joined to its slots."""
+    return (valid_slots(timetable)
+            .join(activities.select("activity_id", "activity_name"), "activity_id")
+            .join(rooms.select("room_id", "room_name", "capacity"), "room_id")
+            .join(enrolled_per_activity(enrollments, members), "activity_id", "left")
+            .select("slot_id", "day_of_week", clock_time("start_minute").alias("start_time"),
+                    "activity_id", "activity_name", "room_id", "room_name",
+                    F.col("capacity").cast("int").alias("capacity"),
+                    F.coalesce("enrolled", F.lit(0)).cast("bigint").alias("enrolled"),
+                    (F.col("capacity") - F.coalesce("enrolled", F.lit(0))).cast("bigint")
+                    .alias("seats_left")))

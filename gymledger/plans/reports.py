@@ -353,3 +353,9 @@ def join_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     t = load_tables(spark, root, ["enrollment_changes", "enrollments"])
     return predict(t["enrollment_changes"], t["enrollments"])
+
+
+def room_capacity_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["activities", "enrollments", "members", "timetable", "rooms"])
+    return schedule.room_capacity_by_slot(t["activities"], t["enrollments"], t["members"],
+                                          t["timetable"], t["rooms"])
