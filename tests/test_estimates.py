@@ -48,7 +48,7 @@ def test_heavy_hitters_bounds(spark, root):
 
 
 def _bills_by_type(root):
-    from gymledger.reference_sql import statement
+    from gymledger.statements import statement
 
     rows = duck(root).execute(
         f"SELECT member_type, total_due FROM ({statement('member_bills')}) "
@@ -74,7 +74,7 @@ def test_bill_quantiles_rank_error(spark, root):
 
 
 def test_audit_sample_strata_and_seed(spark, root):
-    from gymledger.reference_sql import statement
+    from gymledger.statements import statement
 
     bills = {r[0]: (r[1], r[2]) for r in duck(root).execute(
         f"SELECT member_id, member_type, total_due FROM ({statement('member_bills')})")

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from gymledger.plans import jobs
-from gymledger.reference_sql import statement
+from gymledger.statements import statement
 from tests.compare import assert_same, duck, spark_rows
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from gymledger.plans import reports
-from gymledger.reference_sql import statements
+from gymledger.statements import statements
 from tests.compare import assert_same, duck
 
 CHECKED = sorted(n for n in statements() if callable(getattr(reports, n, None)))
