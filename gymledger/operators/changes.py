@@ -138,13 +138,14 @@ def activity_flow(enrollments: DataFrame, changes: DataFrame) -> DataFrame:
                   .alias("effective_leaves")))
     start = snapshot_pairs(enrollments).groupBy("activity_id").agg(
         F.count(F.lit(1)).alias("start_enrolled"))
-    end = merged_enrollments(enrollments, changes).groupBy("activity_id").agg(
-        F.count(F.lit(1)).alias("end_enrolled"))
-    counts = ["joins", "leaves", "effective_joins", "effective_leaves", "start_enrolled",
-              "end_enrolled"]
-    return (moves.join(start, "activity_id", "full_outer").join(end, "activity_id", "full_outer")
+    # every effective join adds one pair and every effective leave removes
+    # one, so the end count follows from the start count without a second replay
+    counts = ["joins", "leaves", "effective_joins", "effective_leaves", "start_enrolled"]
+    return (moves.join(start, "activity_id", "full_outer")
             .select("activity_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in counts])
+            .withColumn("end_enrolled", F.col("start_enrolled") + F.col("effective_joins")
+                        - F.col("effective_leaves"))
             .withColumn("net", F.col("end_enrolled") - F.col("start_enrolled")))
 
 
@@ -152,15 +153,19 @@ def member_churn(enrollments: DataFrame, changes: DataFrame, members: DataFrame)
     """Members holding pairs at the start and none after the replay."""
     before = snapshot_pairs(enrollments).groupBy("member_id").agg(
         F.count(F.lit(1)).alias("activities_before"))
-    still = merged_enrollments(enrollments, changes).select("member_id").distinct()
-    last_leave = (replayed_changes(enrollments, changes)
-                  .where(F.col("effective") & F.col("is_leave"))
-                  .groupBy("member_id")
-                  .agg(F.max_by(F.struct("changed_at", "channel"),
-                                F.struct(*_ORDER)).alias("last")))
+    # one replay: a member ends with (start pairs + effective joins - effective
+    # leaves) pairs, and the last effective leave is the latest by (changed_at, change_id)
+    moves = (replayed_changes(enrollments, changes).where(F.col("effective"))
+             .groupBy("member_id")
+             .agg(F.count(F.when(F.col("is_join"), 1)).alias("_joins"),
+                  F.count(F.when(F.col("is_leave"), 1)).alias("_leaves"),
+                  F.max(F.when(F.col("is_leave"), F.struct(*_ORDER, "channel")))
+                  .alias("last")))
+    left = (F.col("activities_before") + F.coalesce("_joins", F.lit(0))
+            - F.coalesce("_leaves", F.lit(0)))
     return (before.join(members.select("member_id"), "member_id", "left_semi")
-            .join(still, "member_id", "left_anti")
-            .join(last_leave, "member_id", "left")
+            .join(moves, "member_id", "left")
+            .where(left == 0)
             .select("member_id", "activities_before",
                     F.col("last.changed_at").alias("last_leave_at"),
                     F.col("last.channel").alias("last_channel")))
