@@ -31,7 +31,7 @@ NO_PAIR = 1 << 60
 # Parts above which a word's equal pairs are merged in one pass.
 LONG_WORD = 64
 # Words a worker remembers before it starts afresh, and their longest length.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 40
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
 
 
 def byte_symbols() -> dict[int, str]:
@@ -68,7 +68,8 @@ class ByteBpe:
         vocab = {bytes(map(to_byte.__getitem__, token)): i
                  for token, i in spec["model"]["vocab"].items() if set(token) <= to_byte.keys()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.ranks = {tuple(bytes(map(to_byte.__getitem__, half)) for half in pair): rank
+        # Each token has one pair it is merged from, so its bytes name the pair.
+        self.ranks = {bytes(map(to_byte.__getitem__, "".join(pair))): rank
                       for rank, pair in enumerate(pairs)}
         self.ids = vocab
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
@@ -79,29 +80,26 @@ class ByteBpe:
             if self.added else None)
         self.known = KnownWords(self.merge)
 
-    def rank(self, data: bytes, start: int, middle: int, end: int) -> int:
-        return self.ranks.get((data[start:middle], data[middle:end]), NO_PAIR)
-
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Ids of one word."""
+        rank = self.ranks.get
         bounds = list(range(len(data) + 1))
-        ranks = [self.rank(data, i, i + 1, i + 2) for i in range(len(data) - 1)]
+        ranks = [rank(data[i:i + 2], NO_PAIR) for i in range(len(data) - 1)]
         while ranks and (least := min(ranks)) < NO_PAIR:
             if len(ranks) > LONG_WORD:
-                bounds = self.merge_everywhere(data, bounds, ranks, least)
-                ranks = [self.rank(data, *bounds[i:i + 3]) for i in range(len(bounds) - 2)]
+                bounds = self.merge_everywhere(bounds, ranks, least)
+                ranks = [rank(data[a:b], NO_PAIR) for a, b in zip(bounds, bounds[2:])]
                 continue
             i = ranks.index(least)
             del bounds[i + 1], ranks[i]
             if i < len(ranks):
-                ranks[i] = self.rank(data, *bounds[i:i + 3])
+                ranks[i] = rank(data[bounds[i]:bounds[i + 2]], NO_PAIR)
             if i:
-                ranks[i - 1] = self.rank(data, *bounds[i - 1:i + 2])
-        return tuple(self.ids[data[a:b]] for a, b in zip(bounds, bounds[1:]))
+                ranks[i - 1] = rank(data[bounds[i - 1]:bounds[i + 1]], NO_PAIR)
+        return tuple([self.ids[data[a:b]] for a, b in zip(bounds, bounds[1:])])
 
     @staticmethod
-    def merge_everywhere(data: bytes, bounds: list[int], ranks: list[int],
-                         least: int) -> list[int]:
+    def merge_everywhere(bounds: list[int], ranks: list[int], least: int) -> list[int]:
         """The boundaries after merging every pair of the smallest rank, left
         to right.  A merge never makes a pair of smaller rank, so the order is
         the same as one by one, without a scan of the whole word for each."""
