@@ -32,6 +32,9 @@ BYTES_PER_BATCH = 64 << 30
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would otherwise reserve far more disk than they fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -73,8 +76,8 @@ def digest_index(records_path: str, spark: SparkSession,
          .option("checkpointLocation", work).trigger(availableNow=True)
          .start().awaitTermination())
         state = spark.read.format("statestore").load(work)
-    return state.select("key.digest", F.col("value.min").alias("first"),
-                        F.col("value.count").alias("n"))
+        return staged(state.select("key.digest", F.col("value.min").alias("first"),
+                                   F.col("value.count").alias("n")), "digest-index")
 
 
 def sha256(text: Column) -> Column:
