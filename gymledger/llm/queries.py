@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymledger.llm import (bpe, decontaminate, exact_dedup, language_id, line_dedup, main_text,
-                           near_dedup, secrets, warc)
+                           near_dedup, repeated_text, secrets, warc)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -100,3 +100,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         count(2).alias("n_hex"), F.sha2(secrets.labels(base), 256).alias("base_sha256"),
         secrets.labels(F.col("secrets")).alias("spans"),
         secrets.labels(F.filter("secrets", lambda s: s["live"])).alias("live_spans"))
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and what is left."""
+    left = repeated_text.remove_repeated(table(spark, folder, "documents"))
+    n_spans = (F.size("removed") / 2).cast("long")
+    return left.select(F.col("id").alias("doc_id"), "n_bytes",
+                       (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                       n_spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
