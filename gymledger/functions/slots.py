@@ -23,6 +23,12 @@ def clock_time(minute_col: str) -> Column:
     return F.format_string("%02d:%02d", (m / 60).cast("int"), m % 60)
 
 
+def utc_day(timestamp_col: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(
+        F.floor(F.unix_seconds(F.col(timestamp_col)) / 86400).cast("int"))
+
+
 def hours_touched() -> Column:
     """Array of the hours h whose [60h, 60h+60) intersects [start, end)."""
     return F.sequence(F.floor(F.col("start_minute") / 60).cast("int"),

@@ -189,13 +189,19 @@ def revenue_rollup(members: DataFrame, member_types: DataFrame, enrollments: Dat
                    activities: DataFrame) -> DataFrame:
     """Extras by member type and activity, with type subtotals and a total."""
     groups = _lines_by_type_and_activity(members, member_types, enrollments, activities)
+    columns = ["member_type", "activity_id", "lines", "gross", "discounts", "net"]
+    # a row without lines, so that the grand total exists when there are none
+    nothing = groups.sparkSession.range(1).select(
+        *[F.lit(None).cast(groups.schema[c].dataType).alias(c) if c != "lines"
+          else F.lit(0).cast("bigint").alias(c) for c in columns])
     level = F.grouping_id("member_type", "activity_id")
-    return (groups.rollup("member_type", "activity_id")
+    return (groups.select(*columns).unionByName(nothing).rollup("member_type", "activity_id")
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  sum_or_zero("gross").alias("gross"),
                  sum_or_zero("discounts").alias("discounts"),
                  sum_or_zero("net").alias("net"),
                  level.alias("_level"))
+            .where((F.col("lines") > 0) | (F.col("_level") == 3))
             .select(F.when(F.col("_level") == 0, "type_activity")
                     .when(F.col("_level") == 1, "type").otherwise("total").alias("level"),
                     "member_type", "activity_id", "lines", "gross", "discounts", "net"))

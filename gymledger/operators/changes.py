@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gymledger.functions.slots import utc_day
+
 PAIR = ["member_id", "activity_id"]
 _ORDER = ["changed_at", "change_id"]
 
@@ -108,6 +110,15 @@ def changed_pair_states(enrollments: DataFrame, changes: DataFrame) -> DataFrame
                     (~from_start).alias("from_change")))
 
 
+def pairs_after(enrollments: DataFrame, states: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs that ``members`` hold after the changes, from the states of
+    ``changed_pair_states``: unchanged snapshot pairs and changed pairs held."""
+    unchanged = (enrollments.select(*PAIR).distinct().join(members, "member_id", "left_semi")
+                 .join(states.select(*PAIR), PAIR, "left_anti"))
+    held = states.where(F.col("held")).select(*PAIR).join(members, "member_id", "left_semi")
+    return unchanged.unionByName(held)
+
+
 def merged_enrollments(enrollments: DataFrame, changes: DataFrame) -> DataFrame:
     """Pairs held after the replay, with enrolled_at and from_change.
 
@@ -174,7 +185,7 @@ def member_churn(enrollments: DataFrame, changes: DataFrame, members: DataFrame)
 def daily_enrollment_flow(changes: DataFrame) -> DataFrame:
     """Daily joins, leaves, late arrivals, active members and changes by channel."""
     unique = (unique_changes(changes)
-              .withColumn("day", F.to_date("changed_at"))
+              .withColumn("day", utc_day("changed_at"))
               .withColumn("late", F.col("received_at")
                           > F.col("changed_at") + F.expr("INTERVAL 24 HOURS")))
     per_channel = (unique.groupBy("day", "channel").agg(F.count(F.lit(1)).alias("n"))
@@ -226,8 +237,13 @@ def bill_changes(members: DataFrame, member_types: DataFrame, enrollments: DataF
     from gymledger.operators.billing import member_bills
 
     cols = ["member_id", "n_activities", "total_due"]
-    before = member_bills(members, member_types, enrollments, activities).select(*cols)
-    after = member_bills(members, member_types, merged_enrollments(enrollments, changes),
+    # only members with an effective change can owe something else
+    states = changed_pair_states(enrollments, changes)
+    touched = states.where(F.col("effective")).select("member_id").distinct()
+    some = members.join(touched, "member_id", "left_semi")
+    held = enrollments.join(touched, "member_id", "left_semi")
+    before = member_bills(some, member_types, held, activities).select(*cols)
+    after = member_bills(some, member_types, pairs_after(enrollments, states, touched),
                          activities).select(*cols)
     b, a = before.alias("b"), after.alias("a")
     return (b.join(a, "member_id")

@@ -1,13 +1,14 @@
 """Weekly joins per activity, forecast for the next quarter.
 
-History: joins of the change feed (each change_id once), counted per
-activity and week (weeks start on Monday, numbered from the first week of
-the feed).  Each activity gets a least-squares line through its weekly
-counts, weeks without joins included as zeros.  The fit needs only the sums
-n, sum(x), sum(x^2), sum(y) and sum(xy); the x sums are fixed by the number
-of weeks and the y sums come from the non-zero weeks alone, so the zeros
-cost nothing and the whole fit is one aggregation per activity.  Forecasts
-are the line's values over the following weeks, never below zero.
+History: joins of the change feed (each change_id once), counted per activity
+and week.  The quarter to forecast starts on the day after the feed's last
+change, and weeks are counted back from that day, so every fitted week is a
+whole one; days before the first whole week are left out.  Each activity gets a
+least-squares line through its weekly counts, weeks without joins included as
+zeros.  The fit needs only the sums n, sum(x), sum(x^2), sum(y) and sum(xy),
+of which the non-zero weeks give the last two, so the whole fit is one
+aggregation per activity.  Forecasts are the line's values over the following
+weeks, never below zero.
 """
 
 from __future__ import annotations
@@ -17,68 +18,53 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gymledger.functions.slots import utc_day
 from gymledger.operators.changes import unique_changes
 
 
-def weekly_joins(changes: DataFrame) -> DataFrame:
-    """activity_id, week_start (Monday) and joins, for weeks with joins."""
+def feed_weeks(changes: DataFrame) -> tuple[dt.date, int]:
+    """The day after the feed's last change, and the whole weeks before it."""
+    first, last = changes.select(F.min(utc_day("changed_at")), F.max(utc_day("changed_at"))).first()
+    start = last + dt.timedelta(days=1)
+    return start, (start - first).days // 7
+
+
+def weekly_joins(changes: DataFrame, start: dt.date, weeks: int) -> DataFrame:
+    """activity_id, week number 0..weeks-1 and joins, for weeks with joins."""
+    week = F.lit(weeks - 1) - F.floor((F.datediff(F.lit(start), utc_day("changed_at")) - 1) / 7)
     return (unique_changes(changes).where(F.col("action") == "join")
-            .groupBy("activity_id", F.date_trunc("week", "changed_at").cast("date")
-                     .alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("joins")))
+            .groupBy("activity_id", week.cast("int").alias("week"))
+            .agg(F.count(F.lit(1)).alias("joins")).where(F.col("week") >= 0))
 
 
-def fit_trends(weekly: DataFrame, first_week: dt.date, weeks: int) -> DataFrame:
+def fit_trends(weekly: DataFrame, weeks: int) -> DataFrame:
     """Per activity: intercept and slope of joins over week numbers 0..weeks-1."""
-    x = (F.datediff("week_start", F.lit(first_week)) / 7).cast("double")
-    n = float(weeks)
-    sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    sums = (weekly.withColumn("x", x)
-            .where((F.col("x") >= 0) & (F.col("x") < n))
-            .groupBy("activity_id")
-            .agg(F.sum("joins").cast("double").alias("sy"),
-                 F.sum(F.col("x") * F.col("joins")).alias("sxy")))
+    n = float(max(weeks, 1))
+    sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
     denom = n * sxx - sx * sx
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denom) \
-        if denom else F.lit(0.0)
-    return (sums.withColumn("slope", slope)
-            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.lit(sx)) / F.lit(n))
-            .select("activity_id", "intercept", "slope"))
-
-
-def forecast(trends: DataFrame, first_week: dt.date, from_week: int, horizon: int
-             ) -> DataFrame:
-    """Forecast rows for week numbers from_week .. from_week + horizon - 1."""
-    return (trends.select("activity_id", "intercept", "slope",
-                          F.explode(F.sequence(F.lit(from_week),
-                                               F.lit(from_week + horizon - 1))).alias("x"))
-            .select("activity_id",
-                    F.date_add(F.lit(first_week), F.col("x") * 7).alias("week_start"),
-                    F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("x"))
-                    .alias("forecast_joins")))
-
-
-def feed_weeks(changes: DataFrame) -> tuple[dt.date, int]:
-    """Monday of the feed's first week and the number of whole or partial weeks."""
-    span = changes.agg(F.date_trunc("week", F.min("changed_at")).cast("date").alias("a"),
-                       F.date_trunc("week", F.max("changed_at")).cast("date").alias("b")
-                       ).first()
-    return span["a"], (span["b"] - span["a"]).days // 7 + 1
+    sums = weekly.groupBy("activity_id").agg(
+        F.sum("joins").cast("double").alias("sy"),
+        F.sum(F.col("week") * F.col("joins")).cast("double").alias("sxy"))
+    slope = (n * F.col("sxy") - sx * F.col("sy")) / denom if denom else F.lit(0.0)
+    return sums.select("activity_id", slope.alias("slope"),
+                       ((F.col("sy") - slope * sx) / n).alias("intercept"))
 
 
 def join_forecast(changes: DataFrame, enrollments: DataFrame, horizon: int = 13) -> DataFrame:
-    """Per activity with joins in the feed, the forecast weekly joins for the
-    ``horizon`` weeks after the feed, with the fitted slope, and the
+    """For every activity in the feed or the enrollments, the forecast joins of
+    the ``horizon`` weeks after the feed, with the fitted slope and the
     activity's enrolled members at the start as context."""
-    first_week, weeks = feed_weeks(changes)
-    trends = fit_trends(weekly_joins(changes), first_week, weeks)
+    start, weeks = feed_weeks(changes)
+    trends = fit_trends(weekly_joins(changes, start, weeks), weeks)
     enrolled = (enrollments.select("member_id", "activity_id").distinct()
                 .groupBy("activity_id").agg(F.count(F.lit(1)).alias("enrolled_at_start")))
-    return (forecast(trends, first_week, weeks, horizon)
-            .join(trends.select("activity_id", "slope"), "activity_id")
-            .join(enrolled, "activity_id", "left")
-            .select("activity_id", "week_start", "forecast_joins",
-                    F.col("slope").alias("weekly_trend"),
+    known = changes.select("activity_id").distinct().join(enrolled, "activity_id", "full_outer")
+    value = F.coalesce("intercept", F.lit(0.0)) + F.coalesce("slope", F.lit(0.0)) * F.col("x")
+    return (known.join(trends, "activity_id", "left")
+            .withColumn("x", F.explode(F.sequence(F.lit(weeks), F.lit(weeks + horizon - 1))))
+            .select("activity_id",
+                    F.date_add(F.lit(start), (F.col("x") - weeks) * 7).alias("week_start"),
+                    F.greatest(F.lit(0.0), value).alias("forecast_joins"),
+                    F.coalesce("slope", F.lit(0.0)).alias("weekly_trend"),
                     F.coalesce("enrolled_at_start", F.lit(0)).cast("bigint")
                     .alias("enrolled_at_start")))

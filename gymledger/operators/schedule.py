@@ -249,7 +249,7 @@ def empty_classes(activities: DataFrame, timetable: DataFrame, enrollments: Data
                          F.countDistinct("room_id").alias("rooms")))
     booked = (enrollments.select("member_id", "activity_id")
               .join(members.select("member_id"), "member_id", "left_semi")
-              .select("activity_id"))
+              .select("activity_id").distinct())
     return (activities.select("activity_id", "activity_name")
             .join(per_activity, "activity_id")
             .join(booked, "activity_id", "left_anti")

@@ -27,7 +27,8 @@ FEATURES = ["base_fee", "n_activities", "extras_gross", "discount_total", "avg_e
 def member_features(members: DataFrame, member_types: DataFrame, enrollments: DataFrame,
                     activities: DataFrame, popular_share_of_members: float = 0.05
                     ) -> DataFrame:
-    """One row per member with a priced bill: the numeric features as doubles.
+    """One row per member: the numeric features as doubles, 0 for amounts that
+    have no price.
 
     An activity counts as popular when it holds at least
     ``popular_share_of_members`` of the enrolled members (sizes are one
@@ -40,7 +41,8 @@ def member_features(members: DataFrame, member_types: DataFrame, enrollments: Da
     mix = (pairs.join(popular, "activity_id", "left").groupBy("member_id")
            .agg(F.avg(F.coalesce("_popular", F.lit(0))).alias("popular_share")))
     bills = member_bills(members, member_types, enrollments, activities)
-    return (bills.where(F.col("total_due").isNotNull())
+    amounts = ["base_fee", "extras_gross", "discount_total"]
+    return (bills.withColumns({c: F.coalesce(c, F.lit(0)) for c in amounts})
             .join(mix, "member_id", "left")
             .select("member_id", "member_type",
                     F.col("base_fee").cast("double").alias("base_fee"),
@@ -57,7 +59,7 @@ def member_features(members: DataFrame, member_types: DataFrame, enrollments: Da
 def member_segments(members: DataFrame, member_types: DataFrame, enrollments: DataFrame,
                     activities: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
     """member_id, segment (0..k-1) and the features the segment was found from."""
-    features = member_features(members, member_types, enrollments, activities).cache()
+    features = member_features(members, member_types, enrollments, activities).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),

@@ -48,7 +48,7 @@ def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
             .select("activity_id", F.least("label", F.coalesce("hop", "label")).alias("label")))
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """activity_id and label (smallest activity_id of its component) for every
     activity with an edge."""
     spark = edges.sparkSession
@@ -56,14 +56,13 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges = edges.checkpoint()
     labels = (edges.select("activity_id").distinct()
               .withColumn("label", F.col("activity_id")).checkpoint())
-    for _ in range(max_rounds):
+    while True:
         nxt = _round(edges, labels).checkpoint()
         changed = (nxt.join(labels.withColumnRenamed("label", "old"), "activity_id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = nxt
         if not changed:
             return labels
-    raise RuntimeError(f"teaching groups did not settle in {max_rounds} rounds")
 
 
 def teaching_groups(teaching: DataFrame, professors: DataFrame,

@@ -1,103 +1,119 @@
-"""Keyed Parquet tables that can be upserted without rewriting them whole.
-
-Rows are spread over a fixed number of ``bucket`` partitions by a hash of
-their key.  An upsert rewrites only the buckets its rows fall in: it reads
-those buckets (partition pruning keeps the rest unread), replaces the rows
-whose key it carries, stages the new bucket contents under a fresh folder
-and swaps them in with a dynamic partition overwrite, which replaces exactly
-the partitions being written.
-
-The upsert is idempotent: re-running it, even after a failure half-way
-through the swap, yields the same table, because the new content of a
-bucket depends only on its old rows minus the upserted keys plus the
-upserted rows.  Rows are never deleted; callers that need deletion keep a
-state column (e.g. ``held``) and filter on it.
+"""Keyed Parquet tables kept as versions, so that an upsert never touches rows
+already written.
+
+A table is a folder of version folders.  An upsert writes its rows as the next
+version; a reader takes, for every key, the newest row of all versions.  Spark
+marks a version as complete when its last task has committed, and versions
+without that mark are ignored: a run that stops half-way changes nothing, and
+running it again gives the full result.
+
+Rows are spread over hash buckets of their key, which lets a reader skip the
+buckets it does not need.  The buckets only steer reading: any number of tasks
+may write one, and Spark splits the large ones.
+
+Once ``COMPACT_AFTER`` versions have piled up, the next upsert writes the whole
+current table as one full version, and older ones are no longer read.  Rows are
+never deleted; callers that need deletion keep a state column (e.g. ``held``)
+and filter on it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymledger.session import run_dir, shared_dir
-
-BUCKET = "bucket"
+BUCKET, VERSION = "bucket", "_version"
+COMPACT_AFTER = 20
 
 
 def bucket_of(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the version folders to read, oldest first: the last full one
+    and what follows it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = sorted(f.getPath().getName() for f in fs.listStatus(root)
+                   if fs.exists(hadoop_path(f.getPath(), "_SUCCESS")))
+    full = [i for i, name in enumerate(names) if name.endswith("full")]
+    return names[full[-1]:] if full else []
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(complete_versions(spark, path))
+
+
+def read_keyed(spark: SparkSession, path: str, key: list[str],
+               newest_by: list[str] | None = None, only_buckets: list[int] | None = None
+               ) -> DataFrame:
+    """The newest row of every key: greatest in ``newest_by``, then by version."""
+    names = complete_versions(spark, path)
+    rows = [spark.read.parquet(f"{path}/{name}").withColumn(VERSION, F.lit(i))
+            for i, name in enumerate(names)]
+    if only_buckets is not None:
+        rows = [r.where(F.col(BUCKET).isin(only_buckets)) for r in rows]
+    stored = rows[0].drop(BUCKET)
+    if len(rows) == 1:
+        return stored.drop(VERSION)
+    for later in rows[1:]:
+        stored = stored.unionByName(later.drop(BUCKET))
+    columns = [c for c in stored.columns if c != VERSION]
+    others = [c for c in columns if c not in key]
+    return (stored.groupBy(*key)
+            .agg(F.max_by(F.struct(*others), F.struct(*(newest_by or []), VERSION)).alias("_row"))
+            .select(*key, "_row.*").select(*columns))
+
+
+def write_version(df: DataFrame, path: str, bucket_by: list[str], buckets: int,
+                  full: bool) -> None:
+    """Write ``df`` as the table's next version.  A folder left by a run that
+    stopped keeps its number and is not written again."""
+    spark = df.sparkSession
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    taken = [int(f.getPath().getName().split("-")[0]) for f in fs.listStatus(root)] \
+        if fs.exists(root) else []
+    name = f"{max(taken, default=0) + 1:09d}-{'full' if full else 'part'}"
+    (df.withColumn(BUCKET, bucket_of(bucket_by, buckets)).hint("rebalance", F.col(BUCKET))
+     .write.partitionBy(BUCKET).parquet(f"{path}/{name}"))
 
 
 def write_keyed(df: DataFrame, path: str, key: list[str], buckets: int,
-                mode: str = "errorifexists", bucket_by: list[str] | None = None) -> None:
+                bucket_by: list[str] | None = None) -> None:
     """Write a keyed table whole (its first version, or a full rebuild).
 
     Rows are bucketed by ``bucket_by`` (default: the key); bucketing by a
     prefix of the key keeps all rows of, say, one member in one bucket."""
-    (df.withColumn(BUCKET, bucket_of(bucket_by or key, buckets))
-     .repartition(BUCKET)
-     .write.mode(mode).partitionBy(BUCKET).parquet(path))
+    write_version(df, path, bucket_by or key, buckets, full=True)
 
 
-def read_for(spark: SparkSession, path: str, keys: DataFrame, bucket_by: list[str],
-             buckets: int) -> DataFrame:
+def read_for(spark: SparkSession, path: str, keys: DataFrame, key: list[str],
+             bucket_by: list[str], buckets: int, newest_by: list[str] | None = None) -> DataFrame:
     """Rows of a keyed table whose ``bucket_by`` values are in ``keys``,
     reading only the buckets those values hash to."""
     wanted = [r[0] for r in keys.select(bucket_of(bucket_by, buckets).alias(BUCKET))
               .distinct().collect()]
-    return (spark.read.parquet(path).where(F.col(BUCKET).isin(wanted))
-            .join(keys.select(*bucket_by).distinct(), bucket_by, "left_semi").drop(BUCKET))
+    return (read_keyed(spark, path, key, newest_by, wanted)
+            .join(keys.select(*bucket_by).distinct(), bucket_by, "left_semi"))
 
 
 def upsert_keyed(updates: DataFrame, path: str, key: list[str], buckets: int,
                  newest_by: list[str] | None = None, bucket_by: list[str] | None = None
-                 ) -> int:
+                 ) -> None:
     """Insert or replace ``updates`` (same columns as the table) by ``key``.
 
-    With ``newest_by``, a stored row survives when it is newer than the
-    update for its key (greater in those columns), so replaying old updates
-    never rolls a row back.  A table that does not exist yet is created
-    from the updates.  Returns the number of buckets rewritten.
+    A table that does not exist yet is created from the updates.  Readers that
+    pass ``newest_by`` keep the row greatest in those columns, so replaying old
+    updates never rolls a row back.
     """
     spark = updates.sparkSession
-    shared_dir(spark)
-    if not table_exists(spark, path):
-        write_keyed(updates, path, key, buckets, mode="overwrite", bucket_by=bucket_by)
-        return buckets
-    # materialised once: it is read for the touched buckets and for the merge
-    keyed = updates.withColumn(BUCKET, bucket_of(bucket_by or key, buckets)).checkpoint()
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-    if not touched:
-        return 0
-    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    cols = stored.columns
-    keyed = keyed.select(*cols)
-    if newest_by is None:
-        merged = stored.join(keyed.select(*key), key, "left_anti").unionByName(keyed)
-    else:
-        order = F.struct(*newest_by, F.col("_from_update"))
-        merged = (stored.withColumn("_from_update", F.lit(0))
-                  .unionByName(keyed.withColumn("_from_update", F.lit(1)))
-                  .groupBy(*key)
-                  .agg(F.max_by(F.struct(*[c for c in cols if c not in key]), order)
-                       .alias("_row"))
-                  .select(*key, "_row.*").select(*cols))
-    staging = run_dir(spark, "upsert-staging")
-    merged.write.parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return len(touched)
+    versions = complete_versions(spark, path)
+    write_version(updates, path, bucket_by or key, buckets, full=not versions)
+    if len(versions) >= COMPACT_AFTER:
+        write_keyed(read_keyed(spark, path, key, newest_by), path, key, buckets, bucket_by)

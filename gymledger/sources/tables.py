@@ -41,7 +41,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     """Persist a table or a result; refuses to overwrite unless asked."""
     writer = df.write.format(fmt).mode(mode)
     if fmt == "csv":
-        writer = writer.option("header", "true").option("escape", '"')
+        writer = (writer.option("header", "true").option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -17,6 +17,7 @@ from gymledger.sources.keyed import read_keyed, upsert_keyed
 from gymledger.streaming.feed import change_stream, run_available
 
 PAIR = ["member_id", "activity_id"]
+NEWEST = ["last_changed_at", "last_change_id"]
 STATE_COLUMNS = ["member_id", "activity_id", "enrolled", "last_change_id", "last_changed_at"]
 
 
@@ -41,9 +42,8 @@ def run_enrollment_state(spark: SparkSession, source_dir: str, state_table: str,
     per pair ever changed) and return the table once caught up."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(state_rows(batch), state_table, PAIR, buckets,
-                     newest_by=["last_changed_at", "last_change_id"])
+        upsert_keyed(state_rows(batch), state_table, PAIR, buckets, newest_by=NEWEST)
 
     latest = latest_changes(change_stream(spark, source_dir, max_files_per_trigger))
     run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return read_keyed(spark, state_table).select(*STATE_COLUMNS)
+    return read_keyed(spark, state_table, PAIR, NEWEST).select(*STATE_COLUMNS)

@@ -21,7 +21,7 @@ from gymledger.operators.billing import member_bills
 from gymledger.sources import load_tables
 from gymledger.sources.keyed import (read_for, read_keyed, table_exists, upsert_keyed,
                                      write_keyed)
-from gymledger.streaming.enrollment_state import PAIR, latest_changes, state_rows
+from gymledger.streaming.enrollment_state import NEWEST, PAIR, latest_changes, state_rows
 from gymledger.streaming.feed import change_stream, run_available
 
 BILL_STREAM_COLUMNS = ["member_id", "n_activities", "extras_gross", "discount_total",
@@ -44,23 +44,24 @@ def run_running_bills(spark: SparkSession, tables_root: str, source_dir: str,
                     .select(*PAIR, F.lit(True).alias("enrolled"),
                             F.lit(None).cast("bigint").alias("last_change_id"),
                             F.lit(None).cast("timestamp").alias("last_changed_at")),
-                    pairs_table, PAIR, buckets, mode="overwrite", bucket_by=by_member)
+                    pairs_table, PAIR, buckets, bucket_by=by_member)
     if not table_exists(spark, bills_table):
         write_keyed(member_bills(members, types, snapshot, activities), bills_table,
-                    by_member, buckets, mode="overwrite")
+                    by_member, buckets)
 
     def rebill(batch: DataFrame, batch_id: int) -> None:
-        moved = state_rows(batch)
+        moved = state_rows(batch).persist()
         upsert_keyed(moved, pairs_table, PAIR, buckets,
-                     newest_by=["last_changed_at", "last_change_id"], bucket_by=by_member)
+                     newest_by=NEWEST, bucket_by=by_member)
         touched = moved.select("member_id").distinct()
-        held = (read_for(spark, pairs_table, touched, by_member, buckets)
+        held = (read_for(spark, pairs_table, touched, PAIR, by_member, buckets, NEWEST)
                 .where(F.col("enrolled")).select(*PAIR))
         bills = member_bills(unique_members(members).join(touched, "member_id", "left_semi"),
                              types, held, activities)
         upsert_keyed(bills, bills_table, by_member, buckets)
+        moved.unpersist()
 
     latest = latest_changes(change_stream(spark, source_dir, max_files_per_trigger),
                             actions=("join", "leave"))
     run_available(latest.writeStream.outputMode("update").foreachBatch(rebill), checkpoint)
-    return read_keyed(spark, bills_table).select(*BILL_STREAM_COLUMNS)
+    return read_keyed(spark, bills_table, by_member).select(*BILL_STREAM_COLUMNS)
