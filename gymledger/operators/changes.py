@@ -113,10 +113,10 @@ def changed_pair_states(enrollments: DataFrame, changes: DataFrame) -> DataFrame
 def pairs_after(enrollments: DataFrame, states: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs that ``members`` hold after the changes, from the states of
     ``changed_pair_states``: unchanged snapshot pairs and changed pairs held."""
-    unchanged = (enrollments.select(*PAIR).distinct().join(members, "member_id", "left_semi")
-                 .join(states.select(*PAIR), PAIR, "left_anti"))
-    held = states.where(F.col("held")).select(*PAIR).join(members, "member_id", "left_semi")
-    return unchanged.unionByName(held)
+    before = enrollments.select(*PAIR).distinct().withColumn("_held", F.lit(True))
+    return (before.join(states.select(*PAIR, "held"), PAIR, "full_outer")
+            .where(F.coalesce("held", "_held")).select(*PAIR)
+            .join(members, "member_id", "left_semi"))
 
 
 def merged_enrollments(enrollments: DataFrame, changes: DataFrame) -> DataFrame:

@@ -82,3 +82,21 @@ def member_conflicts(enrollments: DataFrame, members: DataFrame, activities: Dat
     due = held.join(valid_slots(timetable).drop("room_id"), "activity_id")
     return overlapping_pairs(due, "member_id", same_activity_ok=False).select(
         "member_id", "day_of_week", "slot_a", "slot_b", "overlap_minutes")
+
+
+def professor_substitutes(timetable: DataFrame, activities: DataFrame, teaching: DataFrame,
+                          professors: DataFrame) -> DataFrame:
+    """Every valid slot of an existing activity with each professor who teaches
+    it and is due at no other slot at that time; one row without a professor
+    where there is none."""
+    slots = (valid_slots(timetable).drop("room_id")
+             .join(activities.select("activity_id"), "activity_id", "left_semi"))
+    due = teaching_pairs(teaching, professors, activities).join(slots, "activity_id")
+    clashes = overlapping_pairs(due, "professor_id")
+    busy = clashes.select("professor_id", F.explode(F.array("slot_a", "slot_b")).alias("slot_id"))
+    free = (due.select("slot_id", "professor_id")
+            .join(busy.distinct(), ["slot_id", "professor_id"], "left_anti")
+            .join(professors.select("professor_id", "professor_name"), "professor_id"))
+    return slots.join(free, "slot_id", "left").select(
+        "slot_id", "activity_id", "day_of_week", "start_minute", "end_minute", "professor_id",
+        "professor_name")

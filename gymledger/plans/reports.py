@@ -255,6 +255,12 @@ def professor_conflicts(spark: SparkSession, root: str) -> DataFrame:
                                          t["activities"])
 
 
+def professor_substitutes(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["timetable", "activities", "teaching", "professors"])
+    return conflicts.professor_substitutes(t["timetable"], t["activities"], t["teaching"],
+                                           t["professors"])
+
+
 def member_conflicts(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root, ["enrollments", "members", "activities", "timetable"])
     return conflicts.member_conflicts(t["enrollments"], t["members"], t["activities"],

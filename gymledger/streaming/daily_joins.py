@@ -14,8 +14,11 @@ delay larger than that (here two days plus the grace period) therefore
 never drops a change that counts, and a day is appended once changes of
 days far enough ahead show that none of its counting changes can still
 arrive.  Deduplication state is keyed by (change_id, closes_at) and dropped
-with the watermark.  Days still open when the input ends are counted by
-``open_day_counts``.
+with the watermark.
+
+The end of the input closes every day still open.  A run that is told of it
+adds a marker row far in the future to a small side stream, which moves the
+watermark past all days; a stop before a restart leaves no marker.
 """
 
 from __future__ import annotations
@@ -23,18 +26,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gymledger.functions.slots import utc_day
+from gymledger.sources.tables import path_exists
 from gymledger.streaming.feed import change_stream, run_available
 
-COUNT_COLUMNS = ["activity_id", "day", "joins"]
-
 
 def closes_at(grace_hours: int) -> Column:
-    day_start = F.to_timestamp(F.to_date("changed_at"))
-    return day_start + F.make_interval(hours=F.lit(24 + grace_hours))
+    next_day = (F.floor(F.unix_seconds("changed_at") / 86400) + 1) * 86400
+    return F.timestamp_seconds(next_day + grace_hours * 3600)
 
 
 def with_lateness(changes: DataFrame, grace_hours: int) -> DataFrame:
-    return (changes.withColumn("day", F.to_date("changed_at"))
+    return (changes.withColumn("day", utc_day("changed_at"))
             .withColumn("closes_at", closes_at(grace_hours))
             .withColumn("too_late", F.col("received_at") > F.col("closes_at")))
 
@@ -43,45 +46,47 @@ def counted_joins(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("too_late") & (F.col("action") == "join"))
 
 
+def end_marker(spark: SparkSession) -> DataFrame:
+    """One row of no activity on a day long after any other."""
+    return spark.range(1).select(
+        F.lit(-1).cast("bigint").alias("change_id"), F.lit(None).cast("bigint").alias("activity_id"),
+        F.lit("9000-01-01").cast("date").alias("day"),
+        F.lit("9000-01-01").cast("timestamp").alias("closes_at"))
+
+
 def run_daily_joins(spark: SparkSession, source_dir: str, output_root: str,
                     checkpoint_root: str, grace_hours: int = 48,
-                    max_files_per_trigger: int | None = None) -> str | None:
+                    max_files_per_trigger: int | None = None,
+                    end_of_input: bool = False) -> DataFrame:
     """Append closed days to ``<output_root>/daily_joins`` and too-late changes
-    to ``<output_root>/too_late``; return the watermark reached (or None)."""
+    to ``<output_root>/too_late``; return the days appended so far."""
     root, ckpt = output_root.rstrip("/"), checkpoint_root.rstrip("/")
     changes = with_lateness(change_stream(spark, source_dir, max_files_per_trigger),
                             grace_hours)
     late = changes.where(F.col("too_late")).drop("too_late")
     run_available(late.writeStream.format("parquet").option("path", f"{root}/too_late"),
                   f"{ckpt}/too_late")
+    marker = f"{root}/end_of_input"
+    if not path_exists(spark, marker):
+        end_marker(spark).limit(0).write.parquet(marker)
     delay = f"{24 * 2 + grace_hours} hours"
-    daily = (counted_joins(changes)
+    counted = counted_joins(changes).select("change_id", "activity_id", "day", "closes_at")
+    ends = spark.readStream.schema(counted.schema).parquet(marker)
+    daily = (counted.unionByName(ends)
              .withWatermark("closes_at", delay)
              .dropDuplicates(["change_id", "closes_at"])
              .groupBy("activity_id", "day", "closes_at")
              .agg(F.count(F.lit(1)).alias("joins"))
              .select("activity_id", "day", "joins"))
-    query = run_available(daily.writeStream.format("parquet").outputMode("append")
-                          .option("path", f"{root}/daily_joins"), f"{ckpt}/daily_joins")
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
-
-
-def open_day_counts(spark: SparkSession, changes: DataFrame, closed: DataFrame,
-                    grace_hours: int = 48) -> DataFrame:
-    """Counts of the days not yet appended, from the change rows themselves
-    (deduplicated by change_id), for reporting when the input has ended."""
-    counted = counted_joins(with_lateness(changes, grace_hours))
-    open_days = counted.join(closed.select("activity_id", "day"), ["activity_id", "day"],
-                             "left_anti")
-    return (open_days.dropDuplicates(["change_id"])
-            .groupBy("activity_id", "day").agg(F.count(F.lit(1)).alias("joins"))
-            .select(*COUNT_COLUMNS))
-
-
-def daily_joins_result(spark: SparkSession, changes: DataFrame, output_root: str,
-                       grace_hours: int = 48) -> DataFrame:
-    """Closed days as appended, plus the days still open at the end of input."""
-    closed = (spark.read.schema("activity_id BIGINT, day DATE, joins BIGINT")
-              .parquet(f"{output_root.rstrip('/')}/daily_joins"))
-    return closed.unionByName(open_day_counts(spark, changes, closed, grace_hours))
+
+    def append_closed_days() -> None:
+        run_available(daily.writeStream.format("parquet").outputMode("append")
+                      .option("path", f"{root}/daily_joins"), f"{ckpt}/daily_joins")
+
+    append_closed_days()
+    if end_of_input:
+        # only now, since the marker makes everything after it too late
+        end_marker(spark).write.mode("append").parquet(marker)
+        append_closed_days()
+    return (spark.read.schema("activity_id BIGINT, day DATE, joins BIGINT")
+            .parquet(f"{root}/daily_joins"))

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from gymledger.sources import keyed
 from gymledger.plans import jobs
 from gymledger.statements import statement
 from tests.compare import assert_same, duck, spark_rows
@@ -99,13 +100,44 @@ def test_csv_import_sets_aside_bad_records(spark, scratch):
                 "3,Cid,standard,c@x.org\n"
                 '4,"Dee\nSecond line",gold, d@x.org ,2021-05-06\n'
                 "5,Eve,gold,e@x.org,2021-13-40\n"
-                "6,Fay,,f@x.org,2022-02-02\n")
+                '6,Fay,,"",2022-02-02\n')
     report = jobs.csv_import(spark, csv_root, f"{scratch}/out", tables=["members"]).first()
     assert (report.rows_read, report.rows_loaded, report.rows_rejected) == (6, 3, 3)
     loaded = {r.member_id: r for r in spark.read.parquet(f"{scratch}/out/tables/members")
               .collect()}
     assert set(loaded) == {1, 4, 6}
     assert loaded[4].member_name == "Dee\nSecond line" and loaded[4].email == " d@x.org "
-    assert loaded[6].member_type is None
+    assert loaded[6].member_type is None and loaded[6].email == ""
     rejected = spark.read.parquet(f"{scratch}/out/rejected/members").collect()
-    assert sorted(r.record_number for r in rejected) == [2, 3, 5]
+    assert sorted(r.line_number for r in rejected) == [3, 4, 7]
+
+
+def test_csv_import_takes_plain_times_and_never_rounds_money(spark, scratch):
+    # made-up export lines
+    os.makedirs(f"{scratch}/csv/enrollments.csv")
+    with open(f"{scratch}/csv/enrollments.csv/part-0.csv", "w", encoding="utf-8") as f:
+        f.write("member_id,activity_id,enrolled_at\n1,2,2025-01-02T03:04:05Z\n"
+                "3,4,2025-01-02T03:04:05.25Z\n5,6,yesterday\n7,8,\n")
+    os.makedirs(f"{scratch}/csv/member_types.csv")
+    with open(f"{scratch}/csv/member_types.csv/part-0.csv", "w", encoding="utf-8") as f:
+        f.write("member_type,base_fee,is_gold\na,10.05,true\nb,10.055,false\nc,10,false\n")
+    report = jobs.csv_import(spark, f"{scratch}/csv", f"{scratch}/out",
+                             tables=["enrollments", "member_types"]).collect()
+    assert [tuple(r) for r in report] == [("enrollments", 4, 3, 1), ("member_types", 3, 2, 1)]
+    times = spark.read.parquet(f"{scratch}/out/tables/enrollments").selectExpr(
+        "member_id", "unix_micros(enrolled_at)").collect()
+    assert sorted(map(tuple, times)) == [(1, 1735787045000000), (3, 1735787045250000), (7, None)]
+    rejected = spark.read.parquet(f"{scratch}/out/rejected/*").collect()
+    assert sorted(r.line_number for r in rejected) == [3, 4]
+
+
+def test_upsert_ignores_a_version_that_was_never_finished(spark, scratch):
+    path, rows = f"{scratch}/keyed", "id long, v string"
+    keyed.upsert_keyed(spark.createDataFrame([(1, "a"), (2, "b")], rows), path, ["id"], 4)
+    keyed.upsert_keyed(spark.createDataFrame([(2, "lost"), (3, "lost")], rows), path, ["id"], 4)
+    last = keyed.complete_versions(spark, path)[-1]
+    os.rename(f"{path}/{last}/_SUCCESS", f"{path}/{last}/_stopped")
+    current = lambda: sorted(map(tuple, keyed.read_keyed(spark, path, ["id"]).collect()))
+    assert current() == [(1, "a"), (2, "b")]
+    keyed.upsert_keyed(spark.createDataFrame([(2, "c"), (3, "d")], rows), path, ["id"], 4)
+    assert current() == [(1, "a"), (2, "c"), (3, "d")]

@@ -3,6 +3,8 @@ recomputation and held-out data, since they have no single right answer."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ def test_recommendations_are_new_and_ranked(spark, odd):
     per = recs.groupBy("member_id").agg(F.count("*").alias("n"), F.max("rank").alias("top"),
                                         F.count_distinct("activity_id").alias("d"))
     assert per.where("n > 5 OR n != top OR n != d").count() == 0
+    assert per.count() == t["members"].select("member_id").distinct().count()
 
 
 def test_recommendations_beat_chance_on_held_out_enrollments(spark, sf001):
@@ -44,29 +47,28 @@ def test_recommendations_beat_chance_on_held_out_enrollments(spark, sf001):
     ranked = pairs.withColumn("h", F.xxhash64("member_id", "activity_id"))
     first = ranked.groupBy("member_id").agg(F.min("h").alias("h"), F.count("*").alias("n"))
     held_out = ranked.join(first.where("n >= 3"), ["member_id", "h"]).drop("h", "n")
-    train = pairs.join(held_out, ["member_id", "activity_id"], "left_anti").cache()
-    recs = recommend.recommend_from(recommend.fit_model(train), train, 10)
+    train = pairs.join(held_out, ["member_id", "activity_id"], "left_anti").checkpoint()
+    neighbours = recommend.fit_neighbours(train, t["members"], t["activities"])
+    recs = recommend.recommend_from(neighbours, train, t["members"], t["activities"], 10)
     hits = recs.join(held_out, ["member_id", "activity_id"]).count()
     tested = held_out.count()
     activities = t["activities"].count()
     assert hits / tested > 2 * 10 / activities
 
 
-def test_forecast_matches_least_squares(spark, sf001):
-    changes = load_tables(spark, sf001, ["enrollment_changes"])["enrollment_changes"]
-    first, weeks = forecast.feed_weeks(changes)
-    weekly = forecast.weekly_joins(changes).toPandas()
-    trends = forecast.fit_trends(forecast.weekly_joins(changes), first, weeks).toPandas()
-    sample = trends.sort_values("activity_id").head(25)
-    for row in sample.itertuples():
-        rows = weekly[weekly.activity_id == row.activity_id]
-        y = np.zeros(weeks)
-        for w in rows.itertuples():
-            y[(w.week_start - first).days // 7] = w.joins
-        slope, intercept = np.polyfit(np.arange(weeks), y, 1)
-        assert row.slope == pytest.approx(slope, abs=1e-9)
-        assert row.intercept == pytest.approx(intercept, abs=1e-9)
-    result = reports.join_forecast(spark, sf001)
-    per = result.groupBy("activity_id").agg(F.count("*").alias("n"),
-                                            F.min("forecast_joins").alias("low"))
-    assert per.where("n != 13 OR low < 0").count() == 0
+def test_forecast_follows_steady_and_growing_histories(spark):
+    # a made-up feed over the first quarter: two joins a day in activity 1, one more
+    # join each week in activity 2, and an enrollment without joins in activity 3
+    start = dt.datetime(2026, 1, 1, 12)
+    days = [start + dt.timedelta(days=i) for i in range(90)]
+    rows = [(1, d) for d in days for _ in range(2)]
+    rows += [(2, d) for i, d in enumerate(days[6:]) if i % 7 == 0 for _ in range(i // 7 + 1)]
+    feed = spark.createDataFrame([(i, i, a, "join", d, d, "app") for i, (a, d) in enumerate(rows)],
+                                 "change_id long, member_id long, activity_id long, action string, "
+                                 "changed_at timestamp, received_at timestamp, channel string")
+    held = spark.createDataFrame([(1, 3)], "member_id long, activity_id long")
+    got = forecast.join_forecast(feed, held).orderBy("activity_id", "week_start").collect()
+    assert got[0].week_start == dt.date(2026, 4, 1) and len(got) == 39
+    assert [r.forecast_joins for r in got[:13]] == pytest.approx([14] * 13)
+    assert [r.forecast_joins for r in got[13:26]] == pytest.approx(list(range(13, 26)))
+    assert [(r.forecast_joins, r.enrolled_at_start) for r in got[26:]] == [(0, 1)] * 13

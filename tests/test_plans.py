@@ -11,7 +11,7 @@ from gymledger.plans import reports
 
 JOBS = {"billing_run", "enrollment_merge", "incremental_rebill", "schedule_publish",
         "quarantine_run", "snapshot_archive", "member_statement_documents",
-        "member_segments", "activity_recommendations"}
+        "member_segments"}
 REPORTS = sorted(n for n, f in vars(reports).items()
                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "")
                  == reports.__name__ and n not in JOBS)
