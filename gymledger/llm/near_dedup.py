@@ -6,12 +6,14 @@ permutations are evaluated as with minima alone.  Runs of sketch values are
 bands; documents that share a band are candidates and are linked only after
 their full sets have been compared.
 
-A group of copies may hold a large part of all documents, so candidates are
-never paired with each other.  Equal sets are merged first.  In each band
-bucket all documents are compared with the one that shares most bands with
-others, the centre of its group.  Documents that stay outside are then
-compared with the centre of those outside, and so on until a round finds no
-new link.
+A group of copies may hold a large part of all documents, so documents that
+are already in one group are not paired with each other.  Equal sets are
+merged first.  In each band bucket all documents are compared with the one
+that shares most bands with others, the centre of its group.  Further rounds
+take new centres among the documents that have not been one, twice as many
+each time, and compare them with the documents of other groups.  A bucket is
+done when those left are all in one group: every two of its documents are then
+linked, directly or through others, or have been compared.
 """
 
 from __future__ import annotations
@@ -115,24 +117,40 @@ def shingle_sets(docs: DataFrame, sketched: DataFrame, members: DataFrame, text_
         "node", "n_shingles", F.pandas_udf(pack, "binary")("text").alias("shingles")), "shingles")
 
 
-def candidates(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Pairs (centre, node) to compare, given the components found so far."""
-    def centres(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("band").agg(F.max(F.struct("weight", -F.col("node"), "node", "label"))
-                                        .alias("centre"))
+def heaviest(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` rows of each bucket, as ``band`` and ``centre``."""
+    part = F.pmod(F.xxhash64("node"), F.lit(most))
+    return rows.groupBy("band", part.alias("part")).agg(
+        F.max(F.struct("weight", -F.col("node"), "node", "label")).alias("centre")).drop("part")
 
-    def apart(rows: DataFrame, centre: DataFrame) -> DataFrame:
-        return rows.join(centre, "band").filter(F.col("label") != F.col("centre.label"))
 
-    if labels is None:
-        rows = members.withColumn("label", F.col("node"))
-        centre = centres(rows)
-    else:
-        rows = (members.join(labels, "node", "left")
-                .withColumn("label", F.coalesce("label", "node")))
-        centre = centres(apart(rows, centres(rows)).drop("centre"))
-    return apart(rows, centre).select(F.col("centre.node").alias("a"), F.col("node").alias("b")) \
-        .distinct()
+def new_centres(waiting: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` centres of each bucket whose ``waiting`` documents are in
+    more than one group; the group with most of them provides none, as its
+    documents are compared with all the others by the others' turns."""
+    groups = waiting.groupBy("band", "label").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("band").agg(F.max(F.struct("n", "label")).alias("largest"))
+    outside = waiting.join(largest, "band").filter(F.col("label") != F.col("largest.label"))
+    return staged(heaviest(outside, most), "centres")
+
+
+def candidates(waiting: DataFrame, centres: DataFrame) -> DataFrame:
+    """Pairs (centre, node) of one bucket and different groups."""
+    return (waiting.join(centres, "band").filter(F.col("label") != F.col("centre.label"))
+            .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
+
+
+def without(waiting: DataFrame, centres: DataFrame) -> DataFrame:
+    """The documents of the same buckets that have not been a centre."""
+    done = centres.select("band", F.col("centre.node").alias("node"))
+    return (waiting.select("band", "node", "weight")
+            .join(centres.select("band").distinct(), "band", "left_semi")
+            .join(done, ["band", "node"], "left_anti"))
+
+
+def labelled(waiting: DataFrame, labels: DataFrame) -> DataFrame:
+    return staged(waiting.join(labels, "node", "left")
+                  .withColumn("label", F.coalesce("label", "node")), "waiting")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -180,6 +198,23 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``label`` of the documents linked with another one."""
+    waiting, most = members.withColumn("label", F.col("node")), 1
+    centres = staged(heaviest(waiting, most), "centres")
+    links = confirmed(candidates(waiting, centres), sets, percent)
+    labels = components(links)
+    while True:
+        waiting, most = labelled(without(waiting, centres), labels), 2 * most
+        centres = new_centres(waiting, most)
+        if centres.isEmpty():
+            return labels
+        more = confirmed(candidates(waiting, centres), sets, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = components(links)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The group of every document: rows are linked when their shingle sets
@@ -194,11 +229,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = sketches(docs, id_col, text_col, words)
     members = bucket_members(sketched)
     sets = shingle_sets(docs, sketched, members, text_col, words)
-    links = confirmed(candidates(members, None), sets, percent)
-    labels = components(links)
-    while not (more := confirmed(candidates(members, labels), sets, percent)).isEmpty():
-        links = links.union(more)
-        labels = components(links)
+    labels = groups(members, sets, percent)
 
     first = sketched.filter("n_shingles > 0").groupBy("set").agg(F.min("node").alias("twin"))
     grouped = (sketched.drop("bands")

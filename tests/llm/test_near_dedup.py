@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from gymledger.llm import near_dedup
@@ -49,6 +50,15 @@ def test_groups_match_all_pairs(documents, size, percent):
         expected(rows, size, percent)
 
 
+def test_all_pairs_of_one_bucket_are_found(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "band_hashes", lambda shingled: np.zeros(1, np.uint64))
+    # made-up texts: six pairs that have nothing in common with each other
+    texts = [" ".join(f"v{pair}x{i}" for i in range(20)) for pair in range(6)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts]))
+    got = near_dedup.near_duplicates(documents(rows), words=1)
+    assert sorted((r.id, r.component_id) for r in got.collect()) == [(i, i % 6) for i in range(12)]
+
+
 def test_one_row_of_each_group_stays(documents):
     docs = documents([(2, "a b c d e f"), (1, "A b c d e f"), (3, None), (4, None), (5, "x"), (5, "x")])
     kept = near_dedup.drop_near_duplicates(docs)
