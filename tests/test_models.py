@@ -40,6 +40,13 @@ def test_recommendations_are_new_and_ranked(spark, odd):
     assert per.count() == t["members"].select("member_id").distinct().count()
 
 
+def test_every_activity_taken_together_is_a_neighbour(spark):
+    activities = spark.range(61).withColumnRenamed("id", "activity_id")
+    members = spark.range(2).withColumnRenamed("id", "member_id")
+    found = recommend.fit_neighbours(members.crossJoin(activities), members, activities)
+    assert found.count() == 61 * 60
+
+
 def test_recommendations_beat_chance_on_held_out_enrollments(spark, sf001):
     t = load_tables(spark, sf001, ["enrollments", "members", "activities"])
     pairs = existing_pairs(t["enrollments"], t["members"], t["activities"])
