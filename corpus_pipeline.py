@@ -14,14 +14,17 @@ from gymledger.llm import bpe, decontaminate, exact_dedup, language_id, near_ded
 from gymledger.llm.common import staged
 from gymledger.llm.queries import table, tokenizer_file
 
-# Least posterior of a document's language; below it the text is in none.
-SURE = 0.5
+# Least posterior of a document's language, and least fit to it, halfway between
+# evenly spread n-grams and the language's own texts; below either the text is
+# in none of the languages.
+SURE, FITTING = 0.5, 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents written in one of the languages the corpus is labelled with."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.filter(F.col("lang_score") >= SURE).select(*docs.columns)
+    found = language_id.identify_with_fit(docs, language_id.train(docs))
+    return found.filter((F.col("lang_score") >= SURE) & (F.col("lang_fit") >= FITTING)) \
+        .select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,10 +32,12 @@ MOST_CELLS = 1000 << BUCKET_BITS
 
 @dataclass(frozen=True)
 class Model:
-    """Learned languages and log P(n-gram bucket | language), bucket by row."""
+    """Learned languages, log P(n-gram bucket | language), bucket by row, and
+    the mean of it over the n-grams each language was learned from."""
 
     languages: list[str]
     log_probabilities: np.ndarray
+    typical: np.ndarray
 
 
 @cache
@@ -89,18 +91,21 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     languages = sorted(table["lang"].unique())
     matrix = np.zeros((1 << BUCKET_BITS, len(languages)))
     matrix[table["bucket"], np.searchsorted(languages, table["lang"])] = table["n"]
-    matrix += 0.5
-    return Model(languages, np.log(matrix / matrix.sum(axis=0)).astype(np.float32))
+    logs = np.log((matrix + 0.5) / (matrix + 0.5).sum(axis=0))
+    typical = (matrix * logs).sum(axis=0) / np.maximum(matrix.sum(axis=0), 1)
+    return Model(languages, logs.astype(np.float32), typical)
 
 
-def scores(texts: pd.Series, model: Model) -> np.ndarray:
-    """Log-likelihood of each lower-case text under each language."""
-    total = np.zeros((len(texts), len(model.languages)))
+def scores(texts: pd.Series, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of each lower-case text under each language, and the
+    text's number of n-grams."""
+    total, grams = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     for i, text in enumerate(texts):
         for piece in pieces(text):
             for buckets in gram_buckets(piece):
                 total[i] += model.log_probabilities[buckets].sum(axis=0, dtype=np.float64)
-    return total
+                grams[i] += len(buckets)
+    return total, grams
 
 
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -111,27 +116,44 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
     languages, are ``und`` with score 0.  Only the text is looked at.
     Existing columns of those names are replaced.
     """
+    return identify_with_fit(docs, model, text_col, "__fit").drop("__fit")
+
+
+def identify_with_fit(docs: DataFrame, model: Model, text_col: str = "text",
+                      fit_col: str = "lang_fit") -> DataFrame:
+    """As ``identify``, with how well the text fits the predicted language.
+
+    The posterior only weighs the learned languages against each other, so a
+    text in none of them can still have a high one.  The fit is the mean
+    log-probability of the text's n-grams on a scale where 1 is that of the
+    language's training texts and 0 that of n-grams spread evenly.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for texts in batches:
-            total = scores(texts, known)
+            total, grams = scores(texts, known)
             best = total.argmax(axis=1)
             odds = np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            yield pd.DataFrame({"lang": [known.languages[b] for b in best], "score": 1 / odds})
+            even = -BUCKET_BITS * np.log(2)
+            fit = (total.max(axis=1) / np.maximum(grams, 1) - even) / (known.typical[best] - even)
+            yield pd.DataFrame({"lang": [known.languages[b] for b in best], "score": 1 / odds,
+                                "fit": fit})
 
     text = F.col(text_col)
     lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         lettered = lettered & F.lit(False)
-        found = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        found = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"),
+                         F.lit(0.0).alias("fit"))
     else:
-        found = F.pandas_udf(predict, "lang string, score double")(
+        found = F.pandas_udf(predict, "lang string, score double, fit double")(
             F.lower(F.coalesce(text, F.lit(""))))
     return docs.withColumn("__found", found).withColumns({
         "lang_pred": F.when(lettered, F.col("__found.lang")).otherwise(UNDETERMINED),
         "lang_score": F.when(lettered, F.col("__found.score")).otherwise(0.0),
+        fit_col: F.when(lettered, F.col("__found.fit")).otherwise(0.0),
     }).drop("__found")
 
 
