@@ -35,6 +35,13 @@ def test_runs_match_plain_python(documents, size):
     assert {r.doc_id: (r.removed_lines, r.text) for r in got.collect()} == expected(rows, size)
 
 
+def test_a_long_line_is_a_run_by_itself(documents):
+    long, short = " ".join(["word"] * 50), " ".join(["word"] * 49)
+    got = line_dedup.drop_repeated_lines(documents([
+        (1, f"a\n{long}\nb\n{short}"), (2, f"c\n{long}\nd"), (3, f"e\n{short}\nf"), (4, long)]))
+    assert {r.doc_id: r.removed_lines for r in got.collect()} == {1: [], 2: [1], 3: [], 4: [0]}
+
+
 def test_odd_rows(documents):
     got = line_dedup.drop_repeated_lines(documents([(1, None), (2, "a\nb"), (2, "a\nb"), (None, "b\nc")]))
     assert sorted((r.text is None, r.text or "", r.removed_lines) for r in got.collect()) == [
