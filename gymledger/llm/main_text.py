@@ -3,12 +3,14 @@
 A page's text falls into blocks, each under a path of tags from the root.
 Blocks of one path tend to play one role, so text length and punctuation are
 averaged per path, smoothed along the page, fused into one score and cut at
-the spread of the scores.  Headings and lists beside the best path belong to
-the same article and stay whatever their length.
+the spread of the scores.  All blocks of the article or main element around
+the best path, or else of its parent, belong to the same article and stay
+whatever their length.
 
 Parts that are never the article (menus, footers, forms, scripts, adverts,
 notices, comments) are left out by their tag or by words of their class, id
-or role before paths are scored.
+or role before paths are scored.  A word does not count on an element that
+holds most of the page's text, such as a layout "with sidebar".
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ LEFT_OUT_WORDS = set("ad ads advert advertisement adverts banner breadcrumb brea
                      "modal nav navbar navigation newsletter notice popup promo promoted "
                      "recommended related replies share sharing sidebar signup skyscraper social "
                      "sponsor sponsored subscribe toolbar widget".split())
+# Of these, parts that may be longer than the article itself.
+DISCUSSION_WORDS = {"comment", "comments", "disqus", "replies"}
+# Share of a page's text above which an element is no such part.
+MOST_TEXT, MOST_TEXT_DISCUSSION = 0.5, 0.95
 # Elements too large to be judged by a word of their class.
 ROOTS = {"html", "body", "main", "article"}
 # End tags that may be missing: an opening tag that ends an open element.
@@ -46,22 +52,27 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 
 class Blocks(HTMLParser):
-    """Collects (path, text) of every block outside the parts left out."""
+    """Collects (path, text, marks) of every block outside the elements left
+    out by their tag; marks are the numbers of the elements around it that have
+    a word of a part to leave out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, left out
-        self.found: list[tuple[str, str]] = []
+        # tag, path, left out, marks
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []
+        self.found: list[tuple[str, str, tuple[int, ...]]] = []
+        self.most: list[float] = []  # per mark, the share of text above which it does not count
         self.text: list[str] = []
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            path = next((p for tag, p, _ in reversed(self.open) if tag not in INLINE), "")
-            self.found.append((path, text))
+            path, marks = next(((path, marks) for tag, path, _, marks in reversed(self.open)
+                                if tag not in INLINE), ("", ()))
+            self.found.append((path, text, marks))
         self.text.clear()
 
     def close_to(self, place: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self.open[place:]):
+        if any(tag not in INLINE for tag, *_ in self.open[place:]):
             self.end_block()
         del self.open[place:]
 
@@ -83,13 +94,19 @@ class Blocks(HTMLParser):
             if ended is not None:
                 self.close_to(ended)
             self.end_block()
-        names = {tag for tag, _, _ in self.open}
-        _, path, left_out = self.open[-1] if self.open else ("", "", False)
+        names = {tag for tag, *_ in self.open}
+        _, path, left_out, marks = self.open[-1] if self.open else ("", "", False, ())
         words = {word for name, value in attrs if name in ("class", "id", "role") and value
                  for word in re.split(r"[^a-z]+", value.lower())}
-        left_out |= (tag in LEFT_OUT or (tag == "header" and not names & {"article", "main"})
-                     or (tag not in ROOTS and not words.isdisjoint(LEFT_OUT_WORDS)))
-        self.open.append((tag, path if tag in INLINE else f"{path}/{tag}", left_out))
+        left_out |= tag in LEFT_OUT or (tag == "header" and not names & {"article", "main"})
+        if tag not in ROOTS and not words.isdisjoint(LEFT_OUT_WORDS):
+            if tag in INLINE:
+                left_out = True
+            else:
+                marks += (len(self.most),)
+                self.most.append(MOST_TEXT if words.isdisjoint(DISCUSSION_WORDS)
+                                 else MOST_TEXT_DISCUSSION)
+        self.open.append((tag, path if tag in INLINE else f"{path}/{tag}", left_out, marks))
 
     def handle_endtag(self, tag: str) -> None:
         place = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -106,26 +123,47 @@ class Blocks(HTMLParser):
         super().close()
         self.end_block()
 
+    def blocks(self) -> list[tuple[str, str]]:
+        """(path, text) of the blocks outside all parts left out."""
+        held = [0] * len(self.most)
+        for _, text, marks in self.found:
+            for mark in marks:
+                held[mark] += len(text)
+        total = sum(len(text) for _, text, _ in self.found)
+        return [(path, text) for path, text, marks in self.found
+                if all(held[mark] > self.most[mark] * total for mark in marks)]
+
+
+def article_root(path: str) -> str:
+    """The innermost article element around a path, else the main element,
+    else the parent."""
+    tags = path.split("/")
+    for root in ("article", "main"):
+        if root in tags:
+            return "/".join(tags[:len(tags) - tags[::-1].index(root)])
+    return path.rpartition("/")[0]
+
 
 def main_blocks(html: str) -> list[str]:
     """Texts of the blocks that make up the article, in page order."""
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    if not parser.found:
+    found = parser.blocks()
+    if not found:
         return []
-    paths, place = np.unique([path for path, _ in parser.found], return_inverse=True)
+    paths, place = np.unique([path for path, _ in found], return_inverse=True)
     nodes = np.bincount(place)
-    length = np.bincount(place, [len(text) for _, text in parser.found]) / nodes
-    marks = np.bincount(place, [len(PUNCTUATION.findall(t)) for _, t in parser.found]) / nodes
+    length = np.bincount(place, [len(text) for _, text in found]) / nodes
+    marks = np.bincount(place, [len(PUNCTUATION.findall(t)) for _, t in found]) / nodes
     smooth = [np.convolve(np.pad(ratio[place], 1, "edge"), [0.25, 0.5, 0.25], "valid")
               for ratio in (length, marks)]
     score = np.sqrt(smooth[0] * (smooth[1] + 0.1))
-    # The best path by all the text it holds, and the element its blocks share.
+    # The best path by all the text it holds, and the element of its article.
     best = paths[np.argmax(length * nodes * np.sqrt(marks + 0.1))]
-    shared = best.rpartition("/")[0] + "/"
-    return [text for (path, text), s in zip(parser.found, score)
-            if path == best or path.startswith(shared) or s > score.std() + score.mean()]
+    root = article_root(best)
+    return [text for (path, text), s in zip(found, score)
+            if path in (best, root) or path.startswith(root + "/") or s > score.std() + score.mean()]
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -39,3 +39,25 @@ def test_pages(spark):
     assert texts == [(1, len("\n\n".join(main_text.main_blocks(ARTICLE)))), (2, 0), (2, 0), (3, 0),
                      (4, 599_999)]
     assert main_text.extract(pages.filter("false")).count() == 0
+
+
+SENTENCE = "The coach opened the hall early, and everyone was there before seven. "
+
+
+def test_article_text_outside_the_longest_element_stays():
+    lead, rest = SENTENCE * 4, [f"{i}. {SENTENCE * 8}".strip() for i in range(6)]
+    inner = "".join(f"<p>{text}</p>" for text in rest)
+    for element in ("div", "section"):
+        page = (f"<body><div><p>Log in</p></div><article><h1>Title</h1><p>{lead}</p>"
+                f"<{element}>{inner}</{element}></article></body>")
+        assert main_text.main_blocks(page) == ["Title", lead.strip(), *rest]
+
+
+def test_a_class_word_does_not_remove_most_of_a_page():
+    text = (SENTENCE * 8).strip()
+    page = (f'<body><div class="layout has-sidebar"><div><p>{text}</p><p>{text}</p></div>'
+            f'<div class="sidebar"><p>{SENTENCE}</p></div></div></body>')
+    assert main_text.main_blocks(page) == [text, text]
+    talk = "".join(f"<p>{text}</p>" for _ in range(6))
+    page = f'<body><div><p>{text}</p></div><div class="comments">{talk}</div></body>'
+    assert main_text.main_blocks(page) == [text]
