@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,10 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(staged_path(df, purpose))
 
 
-def staged_path(df: DataFrame, purpose: str) -> str:
+def staged_path(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` to a new folder in the shared work folder; its path."""
     path = f"{run_dir(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return path
 
 

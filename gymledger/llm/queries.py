@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymledger.llm import (bpe, decontaminate, exact_dedup, language_id, line_dedup, main_text,
-                           near_dedup, repeated_text, secrets, warc)
+                           near_dedup, periodic_runs, repeated_text, secrets, toxicity, warc)
 
 TOKENIZER = "byte_bpe_50k.json"
+# Documents of at least this score count as toxic.
+TOXIC_SCORE = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +111,35 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(F.col("id").alias("doc_id"), "n_bytes",
                        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
                        n_spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the one with most periods, and
+    digests of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+
+    def more_periods(best, run):
+        new, old = run["length"] * best["period"], best["length"] * run["period"]
+        return F.when(new > old, run).otherwise(best)
+
+    # runs are in order of start and period, so the first of equal ones stays
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), more_periods)
+    lines = F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256",
+        "collapsed_sha256")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    apart = language_id.held_out("doc_id")
+    model = toxicity.train(docs, table(spark, folder, "labels").filter(~apart))
+    return toxicity.score(docs, model, score_col="score").select(
+        "doc_id", apart.alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
