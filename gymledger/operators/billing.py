@@ -70,27 +70,31 @@ def activity_charges(members: DataFrame, member_types: DataFrame, enrollments: D
         "member_id", "activity_id", "extra_fee", "discount", "charge")
 
 
-def member_line_totals(enrollments: DataFrame, activities: DataFrame) -> DataFrame:
+def member_line_totals(enrollments: DataFrame, activities: DataFrame,
+                       period: tuple[str, ...] = ()) -> DataFrame:
     """Per member: lines, gross extras and the savings a gold member would get.
 
-    Both sums are NULL when one of the member's lines has no price.
+    Both sums are NULL when one of the member's lines has no price.  Tables that
+    hold several billing periods name the columns that tell them apart.
     """
-    prices = activity_prices(activities).select("activity_id", "extra_fee", "gold_saving")
-    return (enrollment_pairs(enrollments)
-            .join(prices, "activity_id")
-            .groupBy("member_id")
+    prices = activities.select(*period, "activity_id", money("extra_fee").alias("extra_fee"),
+                               gold_saving().alias("gold_saving"))
+    return (enrollments.select(*period, "member_id", "activity_id").distinct()
+            .join(prices, [*period, "activity_id"])
+            .groupBy(*period, "member_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  strict_sum("extra_fee").alias("gross"),
                  strict_sum("gold_saving").alias("savings")))
 
 
-def bills_from_totals(status: DataFrame, totals: DataFrame,
-                      extra: tuple[str, ...] = ()) -> DataFrame:
-    """Join members (with fee and gold status) to their line totals; ``extra``
-    names further columns of either side to keep."""
+def bills_from_totals(status: DataFrame, totals: DataFrame, extra: tuple[str, ...] = (),
+                      key: tuple[str, ...] = ("member_id",)) -> DataFrame:
+    """Join members (with fee and gold status) to their line totals by ``key``;
+    ``extra`` names further columns of either side to keep."""
     has_lines = F.col("n_lines").isNotNull()
-    return (status.join(totals, "member_id", "left")
-            .select("member_id", "member_name", "member_type", "base_fee", *extra,
+    names = [c for c in ("member_name", "member_type", "base_fee") if c in status.columns]
+    return (status.join(totals, list(key), "left")
+            .select(*key, *names, *extra,
                     F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_activities"),
                     F.when(has_lines, total("gross")).otherwise(zero_total())
                     .alias("extras_gross"),

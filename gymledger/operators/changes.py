@@ -16,7 +16,7 @@ every per-activity or per-member figure is an aggregate over those rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gymledger.functions.slots import utc_day
@@ -42,44 +42,49 @@ def snapshot_pairs(enrollments: DataFrame) -> DataFrame:
     return enrollments.groupBy(*PAIR).agg(F.min("enrolled_at").alias("first_enrolled_at"))
 
 
-def replayed_changes(enrollments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every distinct change with ``held_before``, ``held_after`` and
-    ``effective`` (it added or removed its pair).
+def with_last_before(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """``rows`` of changes with the last non-NULL ``value`` among the earlier
+    changes of the same pair as ``name``.
 
     A pair can receive a very large share of all changes, so a pair's
     history is not ordered in one task.  It is cut into one-minute slices
     of changed_at: each change looks back within its own slice, and the
-    state a pair enters a slice with is the last join or leave of its
-    earlier slices.  That carry is a window over one row per (pair, minute),
-    so even the busiest pair contributes at most one row per minute of the
-    feed's span to a single task, whatever the number of changes.
+    value a pair enters a slice with is the last one of its earlier slices.
+    That carry is a window over one row per (pair, minute), so even the
+    busiest pair contributes at most one row per minute of the feed's span
+    to a single task, whatever the number of changes.
     """
-    held = snapshot_pairs(enrollments).select(*PAIR, F.lit(True).alias("_held_at_start"))
-    is_join = F.col("action") == "join"
-    is_leave = F.col("action") == "leave"
-    valid_join = F.when(is_join | is_leave, is_join)
-    rows = unique_changes(changes).withColumn("_slice", F.date_trunc("minute", "changed_at"))
+    rows = rows.withColumn("_slice", F.date_trunc("minute", "changed_at"))
     group = [*PAIR, "_slice"]
     inside = (Window.partitionBy(*group).orderBy(*_ORDER)
               .rowsBetween(Window.unboundedPreceding, -1))
     tails = rows.groupBy(*group).agg(
-        F.max_by(valid_join, F.when(valid_join.isNotNull(), F.struct(*_ORDER))).alias("_tail"))
+        F.max_by(value, F.when(value.isNotNull(), F.struct(*_ORDER))).alias("_tail"))
     carried = tails.select(*group, F.last("_tail", ignorenulls=True).over(
         Window.partitionBy(*PAIR).orderBy("_slice")
         .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    return (rows
-            .withColumn("_local", F.last(valid_join, ignorenulls=True).over(inside))
+    return (rows.withColumn("_local", F.last(value, ignorenulls=True).over(inside))
             .join(carried, group, "left")
+            .withColumn(name, F.coalesce("_local", "_carry"))
+            .drop("_local", "_carry", "_slice"))
+
+
+def replayed_changes(enrollments: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every distinct change with ``held_before``, ``held_after`` and
+    ``effective`` (it added or removed its pair)."""
+    held = snapshot_pairs(enrollments).select(*PAIR, F.lit(True).alias("_held_at_start"))
+    is_join = F.col("action") == "join"
+    is_leave = F.col("action") == "leave"
+    return (with_last_before(unique_changes(changes), F.when(is_join | is_leave, is_join), "_last")
             .join(held, PAIR, "left")
             .withColumn("is_join", is_join)
             .withColumn("is_leave", is_leave)
-            .withColumn("held_before", F.coalesce("_local", "_carry", "_held_at_start",
-                                                  F.lit(False)))
+            .withColumn("held_before", F.coalesce("_last", "_held_at_start", F.lit(False)))
             .withColumn("effective", (is_join & ~F.col("held_before"))
                         | (is_leave & F.col("held_before")))
             .withColumn("held_after", F.when(is_join, True).when(is_leave, False)
                         .otherwise(F.col("held_before")))
-            .drop("_held_at_start", "_local", "_carry", "_slice"))
+            .drop("_held_at_start", "_last"))
 
 
 def pair_outcomes(replayed: DataFrame) -> DataFrame:

@@ -89,3 +89,42 @@ def activities_per_member_histogram(members: DataFrame, member_types: DataFrame,
             .groupBy(F.col("is_gold").alias("gold"),
                      F.coalesce("k", F.lit(0)).cast("bigint").alias("k"))
             .agg(F.count(F.lit(1)).alias("members")))
+
+
+def merged_ids(members: DataFrame) -> DataFrame:
+    """``member_id`` of every registration that repeats an earlier one of the same
+    person, and the ``survivor`` it is merged into.
+
+    A person's registrations share name and e-mail up to case and surrounding
+    blanks; the smallest member_id survives.
+    """
+    person = ["_email", "_name"]
+    keyed = (members.select("member_id", fold(F.col("email")).alias("_email"),
+                            fold(F.col("member_name")).alias("_name")).distinct()
+             .where((F.col("_email") != "") & (F.col("_name") != "")))
+    first = (keyed.groupBy(*person).agg(F.min("member_id").alias("survivor"),
+                                        F.max("member_id").alias("_last"))
+             .where(F.col("survivor") < F.col("_last")).drop("_last"))
+    return (keyed.join(first, person).where(F.col("member_id") > F.col("survivor"))
+            .select("member_id", "survivor"))
+
+
+def moved_enrollments(enrollments: DataFrame, merged: DataFrame) -> DataFrame:
+    """The enrollments after merging: one row per pair, since its earliest
+    enrollment.  Unknown members and activities stay."""
+    owner = F.coalesce("survivor", "member_id").alias("member_id")
+    return (enrollments.join(merged, "member_id", "left")
+            .groupBy(owner, "activity_id").agg(F.min("enrolled_at").alias("enrolled_at")))
+
+
+def merged_members(members: DataFrame, merged: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """The members left after merging, with the ids merged into each and the
+    number of their ``enrollments``, those after the move."""
+    absorbed = merged.groupBy(F.col("survivor").alias("member_id")).agg(
+        F.sort_array(F.collect_list("member_id")).alias("merged_ids"))
+    counts = enrollments.groupBy("member_id").agg(F.count("*").alias("activities"))
+    return (unique_members(members).join(merged.select("member_id"), "member_id", "left_anti")
+            .join(absorbed, "member_id", "left").join(counts, "member_id", "left")
+            .select("member_id", "member_name", "member_type", "email", "joined_on",
+                    F.coalesce("merged_ids", F.array().cast("array<bigint>")).alias("merged_ids"),
+                    F.coalesce("activities", F.lit(0)).cast("bigint").alias("activities")))

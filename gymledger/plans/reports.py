@@ -8,11 +8,13 @@ the caller acts on it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gymledger.operators import (billing, catalogue, changes, conflicts, membership, popularity,
-                                 schedule, teams)
-from gymledger.plans import jobs
+from gymledger.operators import (billing, catalogue, changes, conflicts, history, membership,
+                                 popularity, schedule, survival, teams)
+from gymledger.plans import history_jobs, jobs
 from gymledger.session import run_dir
 from gymledger.sources import load_tables
 
@@ -305,6 +307,39 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile(load_tables(spark, root))
 
 
+# --- billing over time --------------------------------------------------------------------
+
+SNAPSHOT_DAY = date(2026, 1, 1)
+BILLED_MONTHS = [date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1)]
+
+
+def member_bill_history(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["past_enrollments", "enrollments", *history.TRACKED])
+    return history.member_bill_history(
+        t["past_enrollments"], t["enrollments"], SNAPSHOT_DAY, t["member_type_history"],
+        t["base_fee_history"], t["activity_price_history"]).select(
+        "billing_date", "member_id", "member_type", "base_fee", "n_activities", "extras_gross",
+        "discount_total", "total_due", "previous_due", "change")
+
+
+def prorated_bills(spark: SparkSession, root: str) -> DataFrame:
+    return history_jobs.prorated_billing(spark, root, run_dir(spark, "prorated_bills"), BILLED_MONTHS)
+
+
+def history_update(spark: SparkSession, root: str) -> DataFrame:
+    return history_jobs.history_update(spark, root, run_dir(spark, "history_update"), SNAPSHOT_DAY)
+
+
+def member_merge(spark: SparkSession, root: str) -> DataFrame:
+    return history_jobs.member_merge(spark, root, run_dir(spark, "member_merge"))
+
+
+def enrollment_survival(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ["enrollments", "enrollment_changes"])
+    return survival.enrollment_survival(t["enrollments"], t["enrollment_changes"], SNAPSHOT_DAY,
+                                        date(2026, 4, 1))
+
+
 # --- batch jobs, each writing into a fresh folder under the session's shared folder ---
 
 SNAPSHOT_PERIOD = "2026-01"

@@ -1,5 +1,6 @@
-"""Fixed schemas of the nine snapshot tables, with their keys, references
-and value ranges kept as data so the audit and the quarantine read them."""
+"""Fixed schemas of the nine snapshot tables and of the histories beside them,
+with the snapshot's keys, references and value ranges kept as data so the audit
+and the quarantine read them."""
 
 from __future__ import annotations
 
@@ -44,6 +45,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ("activity_id", T.LongType()), ("action", T.StringType()),
         ("changed_at", T.TimestampType()), ("received_at", T.TimestampType()),
         ("channel", T.StringType())),
+    "base_fee_history": _schema(
+        ("version_id", T.LongType()), ("member_type", T.StringType()),
+        ("valid_from", T.DateType()), ("base_fee", MONEY), ("is_gold", T.BooleanType())),
+    "member_type_history": _schema(
+        ("version_id", T.LongType()), ("member_id", T.LongType()),
+        ("valid_from", T.DateType()), ("member_type", T.StringType())),
+    "activity_price_history": _schema(
+        ("version_id", T.LongType()), ("activity_id", T.LongType()),
+        ("valid_from", T.DateType()), ("extra_fee", MONEY), ("gold_discount", RATE)),
+    "past_enrollments": _schema(
+        ("member_id", T.LongType()), ("activity_id", T.LongType()),
+        ("billing_date", T.DateType())),
 }
 
 # The eight tables of one billing snapshot; the change feed is the ninth.
