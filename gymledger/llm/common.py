@@ -18,10 +18,25 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(staged_path(df, purpose))
 
 
+# Folders that this process has staged tables in.
+_made: set[str] = set()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete staged tables that nothing reads any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            if path.toUri().getPath() in _made:
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged_path(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` to a new folder in the shared work folder; its path."""
     path = f"{run_dir(df.sparkSession, purpose)}/rows"
     df.write.partitionBy(*partition_by).parquet(path)
+    _made.add(df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath())
     return path
 
 

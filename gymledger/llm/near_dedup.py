@@ -10,24 +10,30 @@ A group of copies may hold a large part of all documents, so documents that
 are already in one group are not paired with each other.  Equal sets are
 merged first.  In each band bucket all documents are compared with the one
 that shares most bands with others, the centre of its group.  Further rounds
-take new centres among the documents that have not been one, twice as many
+take new centres among the documents that have not been one, four times as many
 each time, and compare them with the documents of other groups.  A bucket is
 done when those left are all in one group: every two of its documents are then
 linked, directly or through others, or have been compared.
+
+Most documents of a bucket that stay apart are told apart without their sets.
+Each set has a bit vector of parities: a shingle turns over one bit.  Two vectors
+differ in no more bits than the sets in shingles, so a pair whose vectors differ
+too much is no link, and the join that looks for pairs leaves it out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gymledger.llm.common import session_conf, staged, text_or_empty
+from gymledger.llm.common import discard, session_conf, staged, text_or_empty
 from gymledger.llm.exact_dedup import file_backed, place
 
 SHINGLE_WORDS = 5
@@ -35,6 +41,8 @@ SIMILARITY_PERCENT = 80
 # 2 x 96 sketch values in 32 bands of 6: a pair of similarity 0.8 shares no
 # band with probability 6e-5, one of 0.85 with 3e-7.
 PERMUTATIONS, BANDS = 96, 32
+# Parities of a set, in 64-bit words.
+PARITY_WORDS = 16
 
 MULTIPLIERS, OFFSETS = np.random.default_rng(20240229).integers(
     0, 1 << 63, (2, PERMUTATIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,20 +79,38 @@ def band_hashes(shingled: np.ndarray) -> np.ndarray:
     return bands
 
 
+def parities(shingled: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit."""
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((shingled >> np.uint64(40)).astype(np.int64) % bits, minlength=bits) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """False only if two sets, given as (n_shingles, parities), are not similar
+    enough for certain."""
+    apart = reduce(Column.__add__, [F.bit_count(a["parities"][i].bitwiseXOR(b["parities"][i]))
+                                    for i in range(PARITY_WORDS)])
+    n_a, n_b = a["n_shingles"], b["n_shingles"]
+    return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+            & ((100 + percent) * apart <= (100 - percent) * (n_a + n_b)))
+
+
 def sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """Per row its id, locator, number of shingles, digest of the set and band
-    hashes, with a number ``node`` for the row."""
+    """Per row its id, locator, number of shingles, digest of the set, band
+    hashes and parities, with a number ``node`` for the row."""
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
                 found = shingles(text, words)
                 rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(),
-                             band_hashes(found).view(np.int64) if len(found) else []))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set", "bands"])
+                             band_hashes(found).view(np.int64) if len(found) else [],
+                             parities(found)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set", "bands", "parities"])
 
     file, row = place(docs)
-    made = F.pandas_udf(sketch, "n_shingles long, set binary, bands array<long>")(
+    made = F.pandas_udf(sketch, "n_shingles long, set binary, bands array<long>, parities array<long>")(
         text_or_empty(text_col))
     return staged(docs.select(F.col(id_col).alias("id"), file.alias("file"), row.alias("row"),
                               made.alias("sketch"))
@@ -100,8 +126,12 @@ def bucket_members(sketched: DataFrame) -> DataFrame:
     banded = staged(distinct.select("first.node", F.explode("first.bands").alias("band")), "bands")
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = staged(banded.join(shared, "band"), "buckets")
+    discard(banded)
     weights = members.groupBy("node").agg(F.sum(F.log2("size")).alias("weight"))
-    return staged(members.join(weights, "node").select("band", "node", "weight"), "weighted-buckets")
+    weighted = staged(members.join(weights, "node").select("band", "node", "weight"),
+                      "weighted-buckets")
+    discard(members)
+    return weighted
 
 
 def shingle_sets(docs: DataFrame, sketched: DataFrame, members: DataFrame, text_col: str,
@@ -126,7 +156,7 @@ def heaviest(rows: DataFrame, most: int) -> DataFrame:
 
 def new_centres(waiting: DataFrame, most: int) -> DataFrame:
     """Up to ``most`` centres of each bucket whose ``waiting`` documents are in
-    more than one group; the group with most of them provides none, as its
+    more than one group.  The group with most of them provides none, as its
     documents are compared with all the others by the others' turns."""
     groups = waiting.groupBy("band", "label").agg(F.count("*").alias("n"))
     largest = groups.groupBy("band").agg(F.max(F.struct("n", "label")).alias("largest"))
@@ -134,23 +164,33 @@ def new_centres(waiting: DataFrame, most: int) -> DataFrame:
     return staged(heaviest(outside, most), "centres")
 
 
-def candidates(waiting: DataFrame, centres: DataFrame) -> DataFrame:
-    """Pairs (centre, node) of one bucket and different groups."""
-    return (waiting.join(centres, "band").filter(F.col("label") != F.col("centre.label"))
-            .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
+def first_candidates(members: DataFrame, centres: DataFrame, facts: DataFrame, percent: int
+                     ) -> DataFrame:
+    """Pairs (a, b) of a bucket's centre and its other documents."""
+    pairs = (members.join(centres, "band").filter(F.col("node") != F.col("centre.node"))
+             .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
+    return (pairs.join(facts.toDF("a", "facts_a"), "a").join(facts.toDF("b", "facts_b"), "b")
+            .filter(may_be_similar(F.col("facts_a"), F.col("facts_b"), percent)).select("a", "b"))
 
 
-def without(waiting: DataFrame, centres: DataFrame) -> DataFrame:
-    """The documents of the same buckets that have not been a centre."""
-    done = centres.select("band", F.col("centre.node").alias("node"))
-    return (waiting.select("band", "node", "weight")
-            .join(centres.select("band").distinct(), "band", "left_semi")
-            .join(done, ["band", "node"], "left_anti"))
+def candidates(waiting: DataFrame, centres: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a centre and a waiting document of its bucket that are in
+    different groups and may be similar."""
+    here = waiting.join(facts, "node").alias("here")
+    there = (centres.select("band", "centre.node", "centre.label").join(facts, "node")).alias("there")
+    pair = ((F.col("here.band") == F.col("there.band")) & (F.col("here.label") != F.col("there.label"))
+            & may_be_similar(F.col("here.facts"), F.col("there.facts"), percent))
+    return here.join(there, pair).select(F.col("there.node").alias("a"), F.col("here.node").alias("b")) \
+        .distinct()
 
 
-def labelled(waiting: DataFrame, labels: DataFrame) -> DataFrame:
-    return staged(waiting.join(labels, "node", "left")
-                  .withColumn("label", F.coalesce("label", "node")), "waiting")
+def without(waiting: DataFrame, centres: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents of each bucket that have not been a centre, with their
+    present groups."""
+    done = centres.select("band", F.col("centre.node").alias("node"))
+    return staged(waiting.select("band", "node", "weight").join(done, ["band", "node"], "left_anti")
+                  .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")),
+                  "waiting")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -163,18 +203,21 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             found.append(100 * both >= percent * (len(a) + len(b) - both))
         return pd.Series(found, dtype=bool)
 
+    pairs = staged(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
+    named = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
+    wanted = sets.join(named, "node", "left_semi")
+
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"),
-                           F.col("n_shingles").alias(f"n_{name}"))
+        return wanted.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
 
-    sizes = sets.select("node", "n_shingles")
-    close = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-             .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-             .select("a", "b"))
     with session_conf(pairs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
-        return staged(close.join(side("b"), "b").join(side("a"), "a")
-                      .filter(F.pandas_udf(similar, "boolean")("set_a", "set_b"))
-                      .select("a", "b"), "links")
+        links = staged(pairs.join(side("b"), "b").join(side("a"), "a")
+                       .filter(F.pandas_udf(similar, "boolean")("set_a", "set_b"))
+                       .select("a", "b"), "links")
+    discard(pairs)
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -193,25 +236,30 @@ def components(links: DataFrame) -> DataFrame:
         jump = labels.select(F.col("node").alias("next"), F.col("label").alias("jump"))
         moved = staged(step.join(jump, "next").select(
             "node", "old", F.least("next", "jump").alias("label")), "labels")
+        discard(labels)
         labels = moved.select("node", "label")
         if moved.filter("label != old").isEmpty():
             return labels
 
 
-def groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def groups(members: DataFrame, sketched: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``label`` of the documents linked with another one."""
+    facts = sketched.select("node", F.struct("n_shingles", "parities").alias("facts"))
     waiting, most = members.withColumn("label", F.col("node")), 1
     centres = staged(heaviest(waiting, most), "centres")
-    links = confirmed(candidates(waiting, centres), sets, percent)
+    links = confirmed(first_candidates(waiting, centres, facts, percent), sets, percent)
     labels = components(links)
     while True:
-        waiting, most = labelled(without(waiting, centres), labels), 2 * most
+        before, most = (waiting, centres), 4 * most
+        waiting = without(waiting, centres, labels)
+        discard(*before)
         centres = new_centres(waiting, most)
         if centres.isEmpty():
             return labels
-        more = confirmed(candidates(waiting, centres), sets, percent)
+        more = confirmed(candidates(waiting.drop("weight"), centres, facts, percent), sets, percent)
         if not more.isEmpty():
             links = links.union(more)
+            discard(labels)
             labels = components(links)
 
 
@@ -229,10 +277,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = sketches(docs, id_col, text_col, words)
     members = bucket_members(sketched)
     sets = shingle_sets(docs, sketched, members, text_col, words)
-    labels = groups(members, sets, percent)
+    labels = groups(members, sketched, sets, percent)
+    discard(sets)
 
     first = sketched.filter("n_shingles > 0").groupBy("set").agg(F.min("node").alias("twin"))
-    grouped = (sketched.drop("bands")
+    grouped = (sketched.drop("bands", "parities")
                .join(first, (sketched["set"] == first["set"]) & (sketched["n_shingles"] > 0), "left")
                .drop(first["set"])
                .join(labels.withColumnRenamed("node", "twin"), "twin", "left")

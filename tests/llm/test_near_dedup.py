@@ -65,3 +65,21 @@ def test_one_row_of_each_group_stays(documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
     assert near_dedup.drop_near_duplicates(docs.filter("false")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_parities_rule_out_no_similar_pair(spark, percent):
+    rng = np.random.default_rng(percent)
+    rows = []
+    for _ in range(300):
+        base = rng.integers(0, 1 << 63, rng.integers(1, 3000), dtype=np.uint64)
+        other = np.unique(np.r_[base[rng.random(len(base)) < rng.uniform(0.7, 1)],
+                                rng.integers(0, 1 << 63, rng.integers(0, 1 + len(base) // 5), dtype=np.uint64)])
+        both = len(np.intersect1d(base, other))
+        rows.append((*[(len(s), near_dedup.parities(s).tolist()) for s in (base, other)],
+                     bool(100 * both >= percent * (len(base) + len(other) - both))))
+    kind = "struct<n_shingles:long,parities:array<long>>"
+    pairs = spark.createDataFrame(rows, f"a {kind}, b {kind}, similar boolean")
+    may = near_dedup.may_be_similar(pairs["a"], pairs["b"], percent)
+    assert pairs.filter(~may & pairs["similar"]).isEmpty()
+    assert pairs.filter(~may).count() > 50 and pairs.filter("similar").count() > 50
