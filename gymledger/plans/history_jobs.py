@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymledger.operators import history, membership
+from gymledger.operators import history, membership, reach
 from gymledger.schemas import SCHEMAS
 from gymledger.session import run_dir
 from gymledger.sources import load_tables, write_table
@@ -73,3 +73,13 @@ def member_merge(spark: SparkSession, input_root: str, output_root: str) -> Data
     left = membership.merged_members(t["members"], merged, spark.read.parquet(f"{root}/enrollments"))
     write_table(left, f"{root}/members", mode="overwrite")
     return spark.read.schema(left.schema).parquet(f"{root}/members")
+
+
+def members_any_period(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+    """Write one summary of the new members per activity and month under
+    ``<output_root>/summaries`` and count from these alone."""
+    enrollments = load_tables(spark, input_root, ["enrollments"])["enrollments"]
+    path = f"{output_root.rstrip('/')}/summaries"
+    write_table(reach.monthly_summaries(enrollments), path, mode="overwrite")
+    return reach.members_by_period(spark.read.parquet(path)).select(
+        "activity_id", "month", "members_month", "members_year")

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gymledger.operators import (billing, catalogue, changes, conflicts, history, membership,
-                                 popularity, schedule, survival, teams)
+                                 names, popularity, schedule, survival, teams)
 from gymledger.plans import history_jobs, jobs
 from gymledger.session import run_dir
 from gymledger.sources import load_tables
@@ -334,6 +334,14 @@ def member_merge(spark: SparkSession, root: str) -> DataFrame:
     return history_jobs.member_merge(spark, root, run_dir(spark, "member_merge"))
 
 
+def members_any_period(spark: SparkSession, root: str) -> DataFrame:
+    return history_jobs.members_any_period(spark, root, run_dir(spark, "members_any_period"))
+
+
+def similar_member_names(spark: SparkSession, root: str) -> DataFrame:
+    return names.similar_member_names(load_tables(spark, root, ["members"])["members"])
+
+
 def enrollment_survival(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root, ["enrollments", "enrollment_changes"])
     return survival.enrollment_survival(t["enrollments"], t["enrollment_changes"], SNAPSHOT_DAY,

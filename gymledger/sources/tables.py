@@ -7,9 +7,12 @@ of part files, as Spark writes it.  Schemas are never inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from gymledger.schemas import ALL_TABLES, SCHEMAS
 
+# Stands for a quoted empty field while CSV is read, which is text and not NULL.
+EMPTY_TEXT = "\ue000"
 _SUFFIX = {"parquet": "parquet", "csv": "csv", "json": "json", "orc": "orc"}
 
 
@@ -20,14 +23,18 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table under its fixed schema.
 
-    CSV is read with a header line, empty fields as NULL and FAILFAST, so a
-    malformed line stops the read rather than becoming a silent NULL.
+    CSV is read with a header line, empty fields as NULL, quoted empty ones as
+    empty text, and FAILFAST, so a malformed line stops the read rather than
+    becoming a silent NULL.
     """
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
         reader = (reader.option("header", "true").option("mode", "FAILFAST")
-                  .option("multiLine", "true").option("escape", '"'))
-    return reader.load(table_path(root, name, fmt))
+                  .option("multiLine", "true").option("escape", '"')
+                  .option("emptyValue", EMPTY_TEXT))
+    rows = reader.load(table_path(root, name, fmt))
+    texts = [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, StringType)]
+    return rows.replace(EMPTY_TEXT, "", subset=texts) if fmt == "csv" and texts else rows
 
 
 def load_tables(spark: SparkSession, root: str, names: list[str] | None = None,

@@ -27,9 +27,13 @@ def test_round_trip_keeps_rows_and_types(spark, odd, scratch, fmt):
         write_table(source, f"{scratch}/{name}.{fmt}", fmt=fmt)
         back = load_table(spark, scratch, name, fmt=fmt)
         assert back.schema == load_table(spark, odd, name).schema
-        assert source.count() == back.count()
-        if fmt == "parquet":
-            assert source.exceptAll(back).isEmpty() and back.exceptAll(source).isEmpty()
+        assert source.exceptAll(back).isEmpty() and back.exceptAll(source).isEmpty()
+
+
+def test_csv_tells_empty_text_from_null(spark, scratch):
+    rooms = spark.createDataFrame([(1, "", 5), (2, None, 5), (3, " ", None)], SCHEMAS["rooms"])
+    write_table(rooms, f"{scratch}/rooms.csv", fmt="csv")
+    assert sorted(load_table(spark, scratch, "rooms", fmt="csv").collect()) == sorted(rooms.collect())
 
 
 def test_write_refuses_existing_path(spark, odd, scratch):
