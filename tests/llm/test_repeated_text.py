@@ -43,3 +43,14 @@ def test_repeated_rows_and_empty_table(documents):
     docs = documents([(1, "ab" * 100), (1, "ab" * 100)])
     assert sorted(len(r.kept) for r in repeated_text.remove_repeated(docs).collect()) == [0, 2]
     assert repeated_text.remove_repeated(docs.filter("false")).count() == 0
+
+
+def test_blocks_and_parts_make_no_difference(documents, monkeypatch):
+    rng = random.Random(5)
+    shared = ["".join(rng.choices("abcd", k=300)) for _ in range(4)]
+    rows = [(i, "".join(rng.choices("ab", k=rng.randrange(90))) + rng.choice(shared)[i % 50:])
+            for i in range(80)]
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(repeated_text, "PART_BYTES", 5000)
+    got = repeated_text.remove_repeated(documents(rows)).collect()
+    assert sorted((r.id, r.n_bytes, len(r.removed) // 2, bytes(r.kept)) for r in got) == expected(rows)
