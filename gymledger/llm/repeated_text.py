@@ -66,26 +66,51 @@ def string_hashes(data: bytes, length: int) -> np.ndarray:
     return np.stack([hashes, part[:len(hashes)]], axis=1)
 
 
-def fingerprints(data: bytes, at: np.ndarray, length: int) -> np.ndarray:
-    """The hashes of the strings at the sorted positions ``at``."""
+def fingerprints(data: bytes, at: np.ndarray) -> np.ndarray:
+    """Both hashes of the strings of ``LENGTH`` bytes at the sorted positions ``at``."""
     found = [np.empty((0, 2), np.uint64)]
     edges = np.searchsorted(at, np.arange(0, len(data) + SEGMENT, SEGMENT))
     for i, (low, high) in enumerate(zip(edges, edges[1:])):
         if low < high:
             start = i * SEGMENT
-            hashes = string_hashes(data[start:start + SEGMENT + length - 1], length)
+            hashes = string_hashes(data[start:start + SEGMENT + LENGTH - 1], LENGTH)
             found.append(hashes[at[low:high] - start])
     return np.concatenate(found)
 
 
-def ordered(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of fingerprints, and which in it differ from the one before."""
-    order = np.argsort(prints[:, 0], kind="stable")
-    differs = prints[order[1:]] != prints[order[:-1]]
-    if (differs[:, 1] & ~differs[:, 0]).any():
-        order = np.lexsort((prints[:, 1], prints[:, 0]))
-        differs = prints[order[1:]] != prints[order[:-1]]
-    return order, np.concatenate((np.ones(min(1, len(order)), bool), differs.any(axis=1)))
+def sample_hashes(data: bytes, at: np.ndarray) -> np.ndarray:
+    """One hash of the sampled string at each position, taken in words of eight
+    bytes; a collision only leaves more suffixes to sort."""
+    hashes = np.full(len(at), SAMPLE_LENGTH, np.uint64)
+    if len(at):
+        words = np.ndarray(len(data) - 7, "<u8", data, 0, 1)
+        for offset in (*range(0, SAMPLE_LENGTH - 7, 8), SAMPLE_LENGTH - 8):
+            hashes = (hashes ^ words[at + offset]) * MIX
+            hashes ^= hashes >> np.uint64(29)
+    return hashes.reshape(-1, 1)
+
+
+def ordered(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of fingerprints, them in that order, and which differ from the
+    one before."""
+    def sort(order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        in_order = prints[order]
+        return order, in_order, in_order[1:] != in_order[:-1]
+
+    order, in_order, differs = sort(np.argsort(prints[:, 0]))
+    if (differs[:, -1] & ~differs[:, 0]).any():
+        order, in_order, differs = sort(np.lexsort(prints.T[::-1]))
+    first = np.ones(min(1, len(order)), bool)
+    return order, in_order, np.concatenate((first, differs[:, 0] | differs[:, -1]))
+
+
+def again(order: np.ndarray, new: np.ndarray, group: np.ndarray, first_too: bool) -> np.ndarray:
+    """Which of the ordered fingerprints have an equal one at a smaller place
+    (at any other, with ``first_too``)."""
+    starts = np.flatnonzero(new)
+    if first_too:
+        return (np.diff(starts, append=len(order)) > 1)[group]
+    return order != np.minimum.reduceat(order, starts)[group]
 
 
 def part_of(prints: np.ndarray, parts: int) -> np.ndarray:
@@ -107,20 +132,24 @@ def fitting(lengths: np.ndarray, size: int) -> np.ndarray:
     return covered(int(lengths.sum()), (ends - lengths)[long], ends[long] - size + 1)
 
 
-def sampled(lengths: np.ndarray, near: bytes | None = None) -> np.ndarray:
-    """Positions of a block on the difference cover."""
+def samples(data: bytes, lengths: np.ndarray, near: bytes | None
+            ) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of a block on the difference cover, and their hashes."""
     cover = np.zeros(PERIOD, bool)
     cover[COVER] = True
     fit = fitting(lengths, SAMPLE_LENGTH)
-    return np.flatnonzero(fit & np.resize(cover, len(fit)))
+    at = np.flatnonzero(fit & np.resize(cover, len(fit)))
+    return at, sample_hashes(data, at)
 
 
-def in_question(lengths: np.ndarray, near: bytes | None) -> np.ndarray:
+def suffixes(data: bytes, lengths: np.ndarray, near: bytes | None
+             ) -> tuple[np.ndarray, np.ndarray]:
     """Positions of a block that start ``LENGTH`` bytes and have a repeated
-    sample in reach."""
+    sample in reach, and their fingerprints."""
     fit = fitting(lengths, LENGTH)
-    return np.flatnonzero(fit & np.unpackbits(np.frombuffer(near, np.uint8), count=len(fit))
-                          .astype(bool))
+    at = np.flatnonzero(fit & np.unpackbits(np.frombuffer(near, np.uint8), count=len(fit))
+                        .astype(bool))
+    return at, fingerprints(data, at)
 
 
 def near_samples(size: int, samples: np.ndarray) -> bytes:
@@ -128,36 +157,35 @@ def near_samples(size: int, samples: np.ndarray) -> bytes:
     return np.packbits(covered(size, np.maximum(samples - PERIOD + 1, 0), samples + 1)).tobytes()
 
 
-def repeated_in(data: bytes, at: np.ndarray, length: int, marks: bytes | None, parts: int,
-                first_too: bool) -> np.ndarray:
+def repeated(at: np.ndarray, prints: np.ndarray, marks: bytes, first_too: bool) -> np.ndarray:
     """The positions of ``at`` whose string another block has, as ``marks`` say
     for each string, or this block has before (or anywhere, with ``first_too``)."""
-    order, new = ordered(fingerprints(data, at, length))
-    if not len(order):
+    if not len(at):
         return at
-    elsewhere = np.frombuffer(marks, np.uint8).astype(bool)[np.cumsum(new) - 1]
-    here = ~new
-    if first_too:
-        here[:-1] |= ~new[1:]
-    return np.sort(at[order[elsewhere | here]])
+    order, _, new = ordered(prints)
+    group = np.cumsum(new) - 1
+    elsewhere = np.frombuffer(marks, np.uint8).astype(bool)[group]
+    found = np.zeros(len(at), bool)
+    found[order] = elsewhere | again(order, new, group, first_too)
+    return at[found]
 
 
-def exchange(blocks: DataFrame, places: Callable, length: int, parts: int, first_too: bool
-             ) -> DataFrame:
-    """``block`` and ``marks``: for each distinct string at ``places`` of the
-    block, in order of fingerprint, whether an earlier block has it too (any
+def exchange(blocks: DataFrame, find: Callable, parts: int, first_too: bool) -> DataFrame:
+    """``block`` and ``marks``: for each distinct string that ``find`` gives for
+    the block, in order of fingerprint, whether an earlier block has it too (any
     other block, with ``first_too``)."""
+    hashes = 1 if find is samples else 2
+
     def send(bucket: int) -> Callable:
         low, high = bucket * parts // BUCKETS, (bucket + 1) * parts // BUCKETS
 
         def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for block, data, lengths, near in batch.itertuples(index=False):
-                    prints = fingerprints(data, places(lengths, near), length)
+                    _, prints = find(data, lengths, near)
                     part = part_of(prints, parts)
-                    prints = prints[(part >= low) & (part < high)]
-                    order, new = ordered(prints)
-                    prints = prints[order[new]]
+                    _, prints, new = ordered(prints[(part >= low) & (part < high)])
+                    prints = prints[new]
                     edges = np.searchsorted(part_of(prints, parts), np.arange(low, high + 1))
                     rows = [(low + i, block, prints[a:b].tobytes())
                             for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
@@ -166,13 +194,11 @@ def exchange(blocks: DataFrame, places: Callable, length: int, parts: int, first
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block")
-        order, new = ordered(np.frombuffer(b"".join(rows["strings"]), np.uint64).reshape(-1, 2))
-        again = ~new
-        if first_too:
-            again[:-1] |= ~new[1:]
+        order, _, new = ordered(np.frombuffer(b"".join(rows["strings"]), np.uint64)
+                                .reshape(-1, hashes))
         marks = np.empty(len(order), np.uint8)
-        marks[order] = again
-        ends = np.cumsum(rows["strings"].str.len().to_numpy() // 16)
+        marks[order] = again(order, new, np.cumsum(new) - 1, first_too)
+        ends = np.cumsum(rows["strings"].str.len().to_numpy() // (8 * hashes))
         packed = marks.tobytes()
         return pd.DataFrame({"part": rows["part"], "block": rows["block"],
                              "marks": [packed[a:b] for a, b in zip([0, *ends], ends)]})
@@ -213,11 +239,10 @@ def packed(texts: DataFrame, tasks: int) -> DataFrame:
                                 "near": F.lit(None).cast("binary")}), "text-blocks")
 
 
-def with_near(blocks: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
+def with_near(blocks: DataFrame, marks: DataFrame) -> DataFrame:
     """The blocks with ``near``, the places that have a repeated sample in reach."""
     def near(data: pd.Series, lengths: pd.Series, marks: pd.Series) -> pd.Series:
-        return pd.Series([near_samples(len(d), repeated_in(d, sampled(n), SAMPLE_LENGTH,
-                                                           joined(m), parts, True))
+        return pd.Series([near_samples(len(d), repeated(*samples(d, n, None), joined(m), True))
                           for d, n, m in zip(data, lengths, marks)], dtype=object)
 
     return staged(blocks.drop("near").join(marks, "block", "left").withColumn(
@@ -237,13 +262,12 @@ def cut(data: bytes, starts: np.ndarray) -> tuple[bytes, list[int]]:
     return np.frombuffer(data, np.uint8)[~removed].tobytes(), edges.tolist()
 
 
-def without_repeated(blocks: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
+def without_repeated(blocks: DataFrame, marks: DataFrame) -> DataFrame:
     """The documents of the blocks, cut."""
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data, ids, lengths, near, marks in batch.itertuples(index=False):
-                starts = repeated_in(data, in_question(lengths, near), LENGTH, joined(marks),
-                                     parts, False)
+                starts = repeated(*suffixes(data, lengths, near), joined(marks), False)
                 ends = np.cumsum(lengths)
                 edges = np.searchsorted(starts, np.concatenate(([0], ends)))
                 rows = [(id_, n, *cut(data[end - n:end], starts[a:b] - (end - n)))
@@ -278,10 +302,10 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = BUCKETS * (1 + 16 * size // (BUCKETS * PART_BYTES))
     with session_conf(spark, CONF):
         plain = packed(texts, tasks)
-        samples = exchange(plain, sampled, SAMPLE_LENGTH, parts, True)
-        blocks = with_near(plain, samples, parts)
-        discard(plain, samples)
-        suffixes = exchange(blocks, in_question, LENGTH, parts, False)
-        left = without_repeated(blocks, suffixes, parts)
-        discard(blocks, suffixes)
+        marks = exchange(plain, samples, parts, True)
+        blocks = with_near(plain, marks)
+        discard(plain, marks)
+        marks = exchange(blocks, suffixes, parts, False)
+        left = without_repeated(blocks, marks)
+        discard(blocks, marks)
     return left
