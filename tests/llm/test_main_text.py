@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from gymledger.llm import main_text
@@ -61,3 +63,33 @@ def test_a_class_word_does_not_remove_most_of_a_page():
     talk = "".join(f"<p>{text}</p>" for _ in range(6))
     page = f'<body><div><p>{text}</p></div><div class="comments">{talk}</div></body>'
     assert main_text.main_blocks(page) == [text]
+
+
+def test_a_form_around_the_page_and_an_open_head():
+    text = (SENTENCE * 8).strip()
+    page = (f"<html><head><title>T</title><body><form action=/><div><a href=/>Home</a></div>"
+            f"<article><p>{text}</p></article></form></body>")
+    assert main_text.main_blocks(page) == [text]
+    assert main_text.main_blocks(f"<head><title>T</title><p>{text}</p>") == [text]
+
+
+def test_a_notice_longer_than_the_article():
+    notice = f'<div class="cookie-notice"><p>{SENTENCE * 9}</p></div>'
+    article = f"<p>{SENTENCE}</p>"
+    for page in (f"<body>{notice}<article>{article}</article>",
+                 f"<body><article>{notice}{article}</article>"):
+        assert main_text.main_blocks(page) == [SENTENCE.strip()]
+
+
+def test_an_article_built_of_widgets():
+    text = (SENTENCE * 8).strip()
+    page = (f'<article><h1>Title</h1><div class="page-widget-container"><p>{text}</p></div>'
+            '<div class="share"><p>Tell your friends.</p></div></article>')
+    assert main_text.main_blocks(page) == ["Title", text]
+
+
+def test_deep_pages_take_no_longer_per_element():
+    for tag in ("<div>", '<div class="ad">', "<center>", "<b>"):
+        began = time.process_time()
+        main_text.main_blocks(f"{tag}x" * 10_000)
+        assert time.process_time() - began < 1
