@@ -25,6 +25,8 @@ from gymledger.session import run_dir
 CHUNK_CHARS = 4 << 20
 RECORD_START = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
+# What a revisit record means: the payload is that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CHUNKS = ("page_id string, url string, record_type string, refers_to string, chunk_no int, "
           "is_last boolean, chunk binary, bytes_so_far long, digest_so_far string")
@@ -46,7 +48,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id",
 
     Among equal payloads of at least ``revisit_from`` bytes, the page with the
     largest id is the response (all of them if the id repeats).  NULL payloads
-    are empty; NULL ids are written as an empty id and sort first.
+    are empty; NULL ids are written as an empty id and sort first.  The date of a
+    record is that of writing.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"),
                         F.regexp_replace(text_or_empty(url_col), r"[\x00-\x20]", "").alias("url"),
@@ -74,14 +77,18 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id",
         ("WARC-Type", kind),
         ("WARC-Record-ID", F.concat(own_id, F.when(first, ">").otherwise(
             F.concat(F.lit(":"), "k", F.lit(">"))))),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                                    "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_of_hex(F.col("sha1")))),
+        ("WARC-Profile", F.when(F.col("revisit"), SAME_PAYLOAD)),
         ("WARC-Refers-To", F.when(F.col("revisit"), F.concat(
             F.lit("<urn:page:"), "stored_id", F.lit(">")))),
         ("WARC-Segment-Number", F.when(F.col("chunks") > 1, F.col("k").cast("string"))),
         ("WARC-Segment-Origin-ID", F.when(~first, F.concat(own_id, F.lit(">")))),
         ("WARC-Segment-Total-Length", F.when((F.col("k") == F.col("chunks")) & ~first,
                                              F.col("bytes").cast("string"))),
+        ("Content-Type", F.when(first, "application/http;msgtype=response")),
         ("Content-Length", F.octet_length(block).cast("string")),
     ]
     header = F.concat(*[F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,17 @@ def test_payloads_survive_chunking(spark, scratch):
     want = {str(p): (h or "").encode() for p, _, h in PAGES}
     want["9"] *= 2
     assert parts == want
+
+
+def test_every_record_has_the_required_fields(spark, scratch):
+    pages = spark.createDataFrame(PAGES[:4], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/f", chunk_chars=9)
+    records = spark.read.option("lineSep", warc.RECORD_START).text(f"{scratch}/f").collect()
+    heads = [dict(line.split(": ", 1) for line in r.value.split(warc.RECORD_END)[0].split("\r\n"))
+             for r in records if r.value]
+    assert {h["WARC-Type"] for h in heads} == {"response", "revisit", "continuation"}
+    for head in heads:
+        assert {"WARC-Record-ID", "WARC-Date", "Content-Length"} <= head.keys()
+        datetime.strptime(head["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+        assert ("WARC-Profile" in head) == (head["WARC-Type"] == "revisit")
+        assert ("Content-Type" in head) == (head["WARC-Type"] != "continuation")
