@@ -23,8 +23,11 @@ from gymledger.operators.changes import unique_changes
 
 
 def feed_weeks(changes: DataFrame) -> tuple[dt.date, int]:
-    """The day after the feed's last change, and the whole weeks before it."""
+    """The day after the feed's last change, and the whole weeks before it; an
+    empty feed gives today and none."""
     first, last = changes.select(F.min(utc_day("changed_at")), F.max(utc_day("changed_at"))).first()
+    if last is None:
+        return dt.datetime.now(dt.UTC).date(), 0
     start = last + dt.timedelta(days=1)
     return start, (start - first).days // 7
 

@@ -63,6 +63,14 @@ def test_recommendations_beat_chance_on_held_out_enrollments(spark, sf001):
     assert hits / tested > 2 * 10 / activities
 
 
+def test_forecast_without_a_feed_is_zero(spark):
+    feed = spark.createDataFrame([], "change_id long, member_id long, activity_id long, action string, "
+                                     "channel string, changed_at timestamp, received_at timestamp")
+    held = spark.createDataFrame([(1, 5), (2, 5), (1, 6)], "member_id long, activity_id long")
+    got = forecast.join_forecast(feed, held, horizon=2).collect()
+    assert sorted((r.activity_id, r.forecast_joins) for r in got) == [(5, 0), (5, 0), (6, 0), (6, 0)]
+
+
 def test_forecast_follows_steady_and_growing_histories(spark):
     # a made-up feed over the first quarter: two joins a day in activity 1, one more
     # join each week in activity 2, and an enrollment without joins in activity 3
