@@ -80,6 +80,13 @@ def test_similar_names_match_all_pairs_of_made_up_names(spark):
     assert got == sorted(expected_pairs(members.collect())) and {r[4] for r in got} == {0, 1}
 
 
+def test_shortened_names_are_never_broadcast(spark):
+    few = spark.createDataFrame([("anna berg",), ("ana berg",)], "name string")
+    found = names.candidate_pairs(few)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("ana berg", "anna berg")]
+
+
 @pytest.mark.parametrize("name", ["similar_member_names", "members_any_period"])
 def test_odd_tables_do_not_stop_it(spark, odd, name):
     assert getattr(reports, name)(spark, odd).count() > 0
