@@ -8,8 +8,10 @@ without that mark are ignored: a run that stops half-way changes nothing, and
 running it again gives the full result.
 
 Rows are spread over hash buckets of their key, which lets a reader skip the
-buckets it does not need.  The buckets only steer reading: any number of tasks
-may write one, and Spark splits the large ones.
+buckets it does not need.  The rows of a bucket lie together in a file, where
+Parquet's statistics find them, and a file holds as many buckets as fit: a small
+upsert adds a file or two, not one for each bucket.  The buckets only steer
+reading: any number of tasks may write one, and Spark splits the large ones.
 
 Once ``COMPACT_AFTER`` versions have piled up, the next upsert writes the whole
 current table as one full version, and older ones are no longer read.  Rows are
@@ -19,6 +21,8 @@ and filter on it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,19 +53,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_keyed(spark: SparkSession, path: str, key: list[str],
-               newest_by: list[str] | None = None, only_buckets: list[int] | None = None
-               ) -> DataFrame:
-    """The newest row of every key: greatest in ``newest_by``, then by version."""
+               newest_by: list[str] | None = None, only_buckets: list[int] | None = None,
+               only_keys: DataFrame | None = None) -> DataFrame:
+    """The newest row of every key: greatest in ``newest_by``, then by version.
+    ``only_keys``, distinct values of a part of the key, leaves out all other rows."""
     names = complete_versions(spark, path)
     rows = [spark.read.parquet(f"{path}/{name}").withColumn(VERSION, F.lit(i))
             for i, name in enumerate(names)]
     if only_buckets is not None:
-        rows = [r.where(F.col(BUCKET).isin(only_buckets)) for r in rows]
+        # single comparisons, as Parquet looks up a long list by its least and greatest value only
+        wanted = reduce(Column.__or__, [F.col(BUCKET) == b for b in only_buckets], F.lit(False))
+        rows = [r.where(wanted) for r in rows]
     stored = rows[0].drop(BUCKET)
-    if len(rows) == 1:
-        return stored.drop(VERSION)
     for later in rows[1:]:
         stored = stored.unionByName(later.drop(BUCKET))
+    if only_keys is not None:
+        # before the newest rows are found, which sorts all that is left; a semi-join
+        # would be made once for every version
+        stored = stored.join(only_keys, only_keys.columns).select(*stored.columns)
+    if len(rows) == 1:
+        return stored.drop(VERSION)
     columns = [c for c in stored.columns if c != VERSION]
     others = [c for c in columns if c not in key]
     return (stored.groupBy(*key)
@@ -81,7 +92,7 @@ def write_version(df: DataFrame, path: str, bucket_by: list[str], buckets: int,
         if fs.exists(root) else []
     name = f"{max(taken, default=0) + 1:09d}-{'full' if full else 'part'}"
     (df.withColumn(BUCKET, bucket_of(bucket_by, buckets)).hint("rebalance", F.col(BUCKET))
-     .write.partitionBy(BUCKET).parquet(f"{path}/{name}"))
+     .sortWithinPartitions(BUCKET).write.parquet(f"{path}/{name}"))
 
 
 def write_keyed(df: DataFrame, path: str, key: list[str], buckets: int,
@@ -99,8 +110,7 @@ def read_for(spark: SparkSession, path: str, keys: DataFrame, key: list[str],
     reading only the buckets those values hash to."""
     wanted = [r[0] for r in keys.select(bucket_of(bucket_by, buckets).alias(BUCKET))
               .distinct().collect()]
-    return (read_keyed(spark, path, key, newest_by, wanted)
-            .join(keys.select(*bucket_by).distinct(), bucket_by, "left_semi"))
+    return read_keyed(spark, path, key, newest_by, wanted, keys.select(*bucket_by).distinct())
 
 
 def upsert_keyed(updates: DataFrame, path: str, key: list[str], buckets: int,

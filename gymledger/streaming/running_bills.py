@@ -56,7 +56,7 @@ def run_running_bills(spark: SparkSession, tables_root: str, source_dir: str,
         touched = moved.select("member_id").distinct()
         held = (read_for(spark, pairs_table, touched, PAIR, by_member, buckets, NEWEST)
                 .where(F.col("enrolled")).select(*PAIR))
-        bills = member_bills(unique_members(members).join(touched, "member_id", "left_semi"),
+        bills = member_bills(unique_members(members.join(touched, "member_id", "left_semi")),
                              types, held, activities)
         upsert_keyed(bills, bills_table, by_member, buckets)
         moved.unpersist()
