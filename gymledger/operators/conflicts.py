@@ -9,11 +9,14 @@ of two slots begins at the later start, which both slots cover, so every
 overlapping pair meets in exactly one hour bucket; candidates are limited to
 slots that start within the same hour, and the join is an equi-join that
 Spark partitions and can split when skewed.
+
+Members are many and have few slots a day each, so theirs are compared within
+the day instead, which sends every slot once and not once for each hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gymledger.functions.slots import hours_touched
@@ -21,8 +24,7 @@ from gymledger.operators.base import enrollment_pairs, valid_slots
 from gymledger.operators.schedule import teaching_pairs
 
 
-def overlapping_pairs(slots: DataFrame, owner: str, same_activity_ok: bool = True
-                      ) -> DataFrame:
+def overlapping_pairs(slots: DataFrame, owner: str) -> DataFrame:
     """Unordered pairs of overlapping slots held by the same ``owner`` value.
 
     ``slots`` has owner, slot_id, activity_id, day_of_week, start_minute,
@@ -39,8 +41,6 @@ def overlapping_pairs(slots: DataFrame, owner: str, same_activity_ok: bool = Tru
             | ((F.col("b.start_minute") == F.col("a.start_minute"))
                & (F.col("b.slot_id") > F.col("a.slot_id"))),
             F.col("b.start_minute") < F.col("a.end_minute")]
-    if not same_activity_ok:
-        cond.append(F.col("a.activity_id") != F.col("b.activity_id"))
     first = F.col("a.slot_id") < F.col("b.slot_id")
     return (a.join(b, cond)
             .select(F.col(f"a.{owner}").alias(owner), F.col("a.day_of_week").alias("day_of_week"),
@@ -80,8 +80,16 @@ def member_conflicts(enrollments: DataFrame, members: DataFrame, activities: Dat
             .join(members.select("member_id"), "member_id", "left_semi")
             .join(activities.select("activity_id"), "activity_id", "left_semi"))
     due = held.join(valid_slots(timetable).drop("room_id"), "activity_id")
-    return overlapping_pairs(due, "member_id", same_activity_ok=False).select(
-        "member_id", "day_of_week", "slot_a", "slot_b", "overlap_minutes")
+    begun = F.collect_list(F.struct("slot_id", "activity_id", "end_minute")).over(
+        Window.partitionBy("member_id", "day_of_week").orderBy("start_minute", "slot_id")
+        .rowsBetween(Window.unboundedPreceding, -1))
+    running = F.filter("begun", lambda slot: (slot["end_minute"] > F.col("start_minute"))
+                       & (slot["activity_id"] != F.col("activity_id")))
+    return (due.withColumn("begun", begun).withColumn("other", F.explode(running))
+            .select("member_id", "day_of_week", F.least("slot_id", "other.slot_id").alias("slot_a"),
+                    F.greatest("slot_id", "other.slot_id").alias("slot_b"),
+                    (F.least("end_minute", "other.end_minute") - F.col("start_minute"))
+                    .cast("int").alias("overlap_minutes")))
 
 
 def professor_substitutes(timetable: DataFrame, activities: DataFrame, teaching: DataFrame,

@@ -37,3 +37,8 @@ def test_billing_scans_only_needed_columns(spark, sf0001):
     for schema in schemas:
         assert "email" not in schema and "description" not in schema
         assert "activity_name" not in schema and "enrolled_at" not in schema
+
+
+def test_member_conflicts_send_a_slot_once_however_long_it_is(spark, sf0001):
+    plan = reports.member_conflicts(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "sequence(" not in plan
