@@ -7,6 +7,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gymledger.operators import forecast, recommend, segments
@@ -47,6 +48,27 @@ def test_every_activity_taken_together_is_a_neighbour(spark):
     assert found.count() == 61 * 60
 
 
+def test_recommendations_are_the_best_of_all_neighbours(spark, sf001):
+    t = load_tables(spark, sf001, ["enrollments", "members", "activities"])
+    pairs = existing_pairs(t["enrollments"], t["members"], t["activities"]).checkpoint()
+    neighbours = recommend.fit_neighbours(t["enrollments"], t["members"], t["activities"]).checkpoint()
+    scored = (pairs.join(neighbours, "activity_id").groupBy("member_id", "neighbour")
+              .agg(F.round(F.sum("close"), 9).alias("score"))
+              .withColumnRenamed("neighbour", "activity_id")
+              .join(pairs, ["member_id", "activity_id"], "left_anti")).checkpoint()
+    best = Window.partitionBy("member_id").orderBy(F.col("score").desc(), "activity_id")
+    wanted = scored.withColumn("rank", F.row_number().over(best)).where("rank <= 5")
+    got = recommend.recommend_from(neighbours, pairs, t["members"], t["activities"], 5).where("score > 0")
+    columns = ["member_id", "rank", "activity_id", "score"]
+    assert sorted(got.withColumn("score", F.round("score", 9)).select(columns).collect()) == sorted(
+        wanted.select(columns).collect())
+    # few of the neighbours are scored for a member
+    common = [r[0] for r in pairs.groupBy("activity_id").count().orderBy(F.desc("count")).limit(
+        recommend.COMMON).collect()]
+    likely = recommend.likely_activities(neighbours, pairs, common, 5)
+    assert likely.count() < scored.count() / 4
+
+
 def test_recommendations_beat_chance_on_held_out_enrollments(spark, sf001):
     t = load_tables(spark, sf001, ["enrollments", "members", "activities"])
     pairs = existing_pairs(t["enrollments"], t["members"], t["activities"])
