@@ -114,6 +114,25 @@ def test_csv_import_sets_aside_bad_records(spark, scratch):
     assert sorted(r.line_number for r in rejected) == [3, 4, 7]
 
 
+def test_csv_import_splits_files_without_line_breaks(spark, scratch):
+    # made-up export lines, the last with a bad date
+    os.makedirs(f"{scratch}/csv/members.csv")
+    with open(f"{scratch}/csv/members.csv/part-0.csv", "w", encoding="utf-8") as f:
+        f.write("member_id,member_name,member_type,email,joined_on\n")
+        f.writelines(f'{i},"Ann, the {i}th",gold,,2020-01-02\n' for i in range(2000))
+        f.write("2000,Bob,gold,,soon\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        report = jobs.csv_import(spark, f"{scratch}/csv", f"{scratch}/out", tables=["members"]).first()
+    finally:
+        spark.conf.set(size, before)
+    assert (report.rows_read, report.rows_rejected) == (2001, 1)
+    assert [r.line_number for r in spark.read.parquet(f"{scratch}/out/rejected/members").collect()] == [2002]
+    assert len(list(Path(scratch, "out/tables/members").glob("*.parquet"))) > 3
+
+
 def test_csv_import_takes_plain_times_and_never_rounds_money(spark, scratch):
     # made-up export lines
     os.makedirs(f"{scratch}/csv/enrollments.csv")
