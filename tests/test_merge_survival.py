@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from gymledger.operators import membership
-from gymledger.operators.survival import enrollment_survival
+from gymledger.operators.survival import enrollment_survival, stays
 from gymledger.plans import history_jobs, reports
 from gymledger.schemas import SCHEMAS
 from gymledger.sources import load_tables
@@ -94,3 +94,9 @@ def test_stays_by_hand(spark):
         SCHEMAS["enrollment_changes"])
     got = enrollment_survival(enrolled, changes, at(1).date(), at(23).date())
     assert sorted(tuple(r) for r in got.collect()) == [(7, 1, 2, 1, 0.5), (7, 2, 2, 1, 0.25)]
+
+
+def test_survival_replays_the_changes_once(spark, sf0001):
+    t = load_tables(spark, sf0001, ["enrollments", "enrollment_changes"])
+    read = stays(t["enrollments"], t["enrollment_changes"]).inputFiles()
+    assert read and not [f for f in read if "enrollment_changes" in f]
