@@ -42,3 +42,10 @@ def test_billing_scans_only_needed_columns(spark, sf0001):
 def test_member_conflicts_send_a_slot_once_however_long_it_is(spark, sf0001):
     plan = reports.member_conflicts(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan and "sequence(" not in plan
+
+
+def test_profile_reads_one_column_at_a_time(spark, sf0001):
+    plan = plan_text(reports.table_profile(spark, sf0001))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert len(schemas) > 9 and all(schema.count(":") == 1 for schema in schemas)
+    assert "Expand" not in plan
