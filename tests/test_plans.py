@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from gymledger.operators import popularity
 from gymledger.plans import reports
 
 JOBS = {"billing_run", "enrollment_merge", "incremental_rebill", "schedule_publish",
@@ -49,3 +50,10 @@ def test_profile_reads_one_column_at_a_time(spark, sf0001):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert len(schemas) > 9 and all(schema.count(":") == 1 for schema in schemas)
     assert "Expand" not in plan
+
+
+def test_pair_counts_spread_a_larger_club_over_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(popularity, "ENROLLMENTS_A_TASK", 50)
+    rows = spark.read.parquet(f"{sf0001}/enrollments.parquet").count()
+    plan = plan_text(reports.activity_pair_affinity(spark, sf0001))
+    assert {int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)} == {rows // 50}
