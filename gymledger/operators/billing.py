@@ -70,21 +70,24 @@ def activity_charges(members: DataFrame, member_types: DataFrame, enrollments: D
         "member_id", "activity_id", "extra_fee", "discount", "charge")
 
 
-def member_line_totals(enrollments: DataFrame, activities: DataFrame,
-                       period: tuple[str, ...] = ()) -> DataFrame:
-    """Per member: lines, gross extras and the savings a gold member would get.
+def line_prices(activities: DataFrame) -> DataFrame:
+    """``activities`` with what a line of each costs: the extra fee and a gold member's saving."""
+    return activities.withColumns({"extra_fee": money("extra_fee"), "gold_saving": gold_saving()}).drop(
+        "gold_discount")
 
-    Both sums are NULL when one of the member's lines has no price.  Tables that
-    hold several billing periods name the columns that tell them apart.
-    """
-    prices = activities.select(*period, "activity_id", money("extra_fee").alias("extra_fee"),
-                               gold_saving().alias("gold_saving"))
-    return (enrollments.select(*period, "member_id", "activity_id").distinct()
-            .join(prices, [*period, "activity_id"])
-            .groupBy(*period, "member_id")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 strict_sum("extra_fee").alias("gross"),
-                 strict_sum("gold_saving").alias("savings")))
+
+def line_totals(lines: DataFrame, key: tuple[str, ...] = ("member_id",)) -> DataFrame:
+    """Priced lines summed by ``key``: their number, gross extras and the savings a
+    gold member would get.  Both sums are NULL when one of the lines has no price."""
+    return lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n_lines"),
+                                   strict_sum("extra_fee").alias("gross"),
+                                   strict_sum("gold_saving").alias("savings"))
+
+
+def member_line_totals(enrollments: DataFrame, activities: DataFrame) -> DataFrame:
+    """The ``line_totals`` of every member enrolled in an existing activity."""
+    prices = line_prices(activities.select("activity_id", "extra_fee", "gold_discount"))
+    return line_totals(enrollment_pairs(enrollments).join(prices, "activity_id"))
 
 
 def bills_from_totals(status: DataFrame, totals: DataFrame, extra: tuple[str, ...] = (),
@@ -300,7 +303,7 @@ def audit_sample(bills: DataFrame, fraction: float = 0.01, seed: int = 7) -> Dat
 
 
 __all__ = ["activity_prices", "membership_fees", "charge_lines", "activity_charges",
-           "member_line_totals", "bills_from_totals", "member_bills",
+           "line_prices", "line_totals", "member_line_totals", "bills_from_totals", "member_bills",
            "billing_control_totals", "revenue_by_member_type", "revenue_by_activity",
            "revenue_rollup", "top_activities_by_revenue", "top_bills_per_type",
            "gold_upgrade_savings", "member_statements", "bill_quantiles", "audit_sample",

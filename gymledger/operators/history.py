@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from gymledger.functions.money import gold_saving, money, total, zero_total
 from gymledger.functions.slots import utc_day
-from gymledger.operators.billing import bills_from_totals, member_line_totals
+from gymledger.operators.base import tasks_for
+from gymledger.operators.billing import bills_from_totals, line_prices, line_totals
 from gymledger.operators.changes import unique_changes
 
 PAIR = ["member_id", "activity_id"]
 # Days before and after everything that is recorded.
 PAST, OPEN = date(1000, 1, 1), date(9999, 12, 31)
+# Groups of members that have their own copy of the prices while lines are priced.
+SHARES = 8
 # Per history table: the current table, its id and the values that versions keep.
 TRACKED = {
     "member_type_history": ("members", "member_id", ["member_type"]),
@@ -70,6 +73,19 @@ def outdated_versions(current: DataFrame, history: DataFrame, key: str, values:
                     .alias("reason")))
 
 
+def priced(lines: DataFrame, prices: DataFrame, on: list[str], tasks: int) -> DataFrame:
+    """Members' lines joined to the prices of their activities by ``on``.
+
+    An activity that many members take can hold a tenth of all lines, so its lines
+    are dealt out by groups of members.
+    """
+    share = F.pmod(F.xxhash64("member_id"), F.lit(SHARES)).cast("int")
+    spread = lines.withColumn("_share", share).repartition(tasks, *on, "_share")
+    copies = prices.withColumn("_share", F.explode(F.array(*map(F.lit, range(SHARES)))))
+    # hashed by task, as the copies together would be too many to send to each
+    return spread.join(copies.hint("shuffle_hash"), [*on, "_share"]).drop("_share")
+
+
 # --- bills of several billing dates ------------------------------------------------------
 
 def member_bill_history(past_enrollments: DataFrame, enrollments: DataFrame, today: date,
@@ -88,8 +104,12 @@ def member_bill_history(past_enrollments: DataFrame, enrollments: DataFrame, tod
     status = (versions_on(member_types, "member_id", dates)
               .join(versions_on(base_fees, "member_type", dates), ["billing_date", "member_type"],
                     "left"))
-    totals = member_line_totals(pairs, versions_on(prices, "activity_id", dates), ("billing_date",))
-    bills = bills_from_totals(status, totals, key=("billing_date", "member_id"))
+    tasks, key = tasks_for(past_enrollments, enrollments), ("billing_date", "member_id")
+    lines = priced(pairs, line_prices(versions_on(prices, "activity_id", dates)),
+                   ["billing_date", "activity_id"], tasks)
+    # repeated pairs have one price, so they are still equal
+    totals = line_totals(lines.repartition(tasks, *key).distinct(), key)
+    bills = bills_from_totals(status, totals, key=key).repartition(tasks, "member_id")
     earlier = Window.partitionBy("member_id").orderBy("billing_date")
     # members never cease to exist, so the row before is that of the date before
     return (bills.withColumn("previous_due", F.lag("total_due").over(earlier))

@@ -7,8 +7,9 @@ import re
 
 import pytest
 
-from gymledger.operators import popularity
+from gymledger.operators import base, popularity
 from gymledger.plans import reports
+from gymledger.sources import load_tables
 
 JOBS = {"billing_run", "enrollment_merge", "incremental_rebill", "schedule_publish",
         "quarantine_run", "snapshot_archive", "member_statement_documents",
@@ -57,3 +58,11 @@ def test_pair_counts_spread_a_larger_club_over_more_tasks(spark, sf0001, monkeyp
     rows = spark.read.parquet(f"{sf0001}/enrollments.parquet").count()
     plan = plan_text(reports.activity_pair_affinity(spark, sf0001))
     assert {int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)} == {rows // 50}
+
+
+def test_bills_over_time_spread_a_larger_club_over_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(base, "ROWS_A_TASK", 50)
+    t = load_tables(spark, sf0001, ["past_enrollments", "enrollments"])
+    plan = plan_text(reports.member_bill_history(spark, sf0001))
+    tasks = {int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)}
+    assert tasks == {sum(table.count() for table in t.values()) // 50}
