@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gymledger.functions.money import gold_saving, money, total, zero_total
+from gymledger.functions.money import total, zero_total
 from gymledger.functions.slots import utc_day
 from gymledger.operators.base import tasks_for
 from gymledger.operators.billing import bills_from_totals, line_prices, line_totals
@@ -123,7 +123,8 @@ def overlap(starts: tuple[str, str], ends: tuple[str, str]) -> tuple[Column, Col
     return F.greatest(*starts), F.least(*ends)
 
 
-def held_spans(enrollments: DataFrame, changes: DataFrame, first: date, end: date) -> DataFrame:
+def held_spans(enrollments: DataFrame, changes: DataFrame, first: date, end: date, tasks: int
+               ) -> DataFrame:
     """Spans of days ``[held_from, held_to)`` from ``first`` to before ``end`` on
     whose evenings a member was enrolled in an activity.
 
@@ -131,13 +132,14 @@ def held_spans(enrollments: DataFrame, changes: DataFrame, first: date, end: dat
     the last change of a day settles it and a pair has at most one row per day.
     """
     day = F.greatest(utc_day("changed_at"), F.lit(first))
-    settled = (unique_changes(changes).where(F.col("action").isin("join", "leave"))
+    feed = changes.select("change_id", *PAIR, "action", "changed_at", "received_at")
+    settled = (unique_changes(feed).where(F.col("action").isin("join", "leave"))
                .groupBy(*PAIR, day.alias("held_from"))
                .agg((F.max_by("action", F.struct("changed_at", "change_id")) == "join").alias("held")))
-    start = enrollments.select(*PAIR).distinct().select(
+    start = enrollments.select(
         *PAIR, F.lit(first - timedelta(1)).alias("held_from"), F.lit(True).alias("held"))
     following = F.lead("held_from").over(Window.partitionBy(*PAIR).orderBy("held_from"))
-    return (start.unionByName(settled)
+    return (start.unionByName(settled).repartition(tasks, *PAIR).distinct()
             .withColumn("held_to", F.least(F.coalesce(following, F.lit(end)), F.lit(end)))
             .withColumn("held_from", F.greatest("held_from", F.lit(first)))
             .where(F.col("held") & (F.col("held_from") < F.col("held_to")))
@@ -172,6 +174,7 @@ def prorated_bills(enrollments: DataFrame, changes: DataFrame, member_types: Dat
     a fee or price makes the month's amount NULL.
     """
     first, end = min(months), (max(months) + timedelta(32)).replace(day=1)
+    tasks = tasks_for(enrollments, changes)
     fees = version_spans(base_fees, "member_type")
     # a type has no fee before its first version
     before = fees.groupBy("member_type").agg(F.min("valid_from").alias("fee_to"))
@@ -183,17 +186,16 @@ def prorated_bills(enrollments: DataFrame, changes: DataFrame, member_types: Dat
     status_from, status_to = overlap(("valid_from", "fee_from"), ("valid_to", "fee_to"))
     status = members.join(fees, reduce(Column.__and__, meets), "left").select(
         "month", "days_in_month", "member_id", "base_fee", F.coalesce("is_gold", F.lit(False)).alias("is_gold"),
-        status_from.alias("status_from"), status_to.alias("status_to"))
+        status_from.alias("status_from"), status_to.alias("status_to")).repartition(tasks, "month", "member_id")
 
-    held = held_spans(enrollments, changes, first, end)
-    priced = version_spans(prices, "activity_id").select(
-        "activity_id", "valid_from", "valid_to", money("extra_fee").alias("extra_fee"),
-        gold_saving().alias("gold_saving"))
+    held = held_spans(enrollments, changes, first, end, tasks)
+    price_spans = line_prices(version_spans(prices, "activity_id"))
     line_from, line_to = overlap(("held_from", "valid_from"), ("held_to", "valid_to"))
     # a member's lines over the same days are one amount, however many they are
-    lines = (by_month(held.join(priced, "activity_id").select(
+    lines = (by_month(priced(held, price_spans, ["activity_id"], tasks).select(
         "member_id", "extra_fee", "gold_saving", line_from.alias("line_from"), line_to.alias("line_to")),
         months, "line_from", "line_to")
+        .repartition(tasks, "month", "member_id")
         .groupBy("month", "member_id", "line_from", "line_to")
         .agg(F.when(F.count("extra_fee") == F.count(F.lit(1)), F.sum("extra_fee")).alias("gross"),
              F.sum("gold_saving").alias("savings")))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from gymledger.operators import base, popularity
+from gymledger.operators import base, history, popularity
 from gymledger.plans import reports
 from gymledger.sources import load_tables
 
@@ -62,7 +62,11 @@ def test_pair_counts_spread_a_larger_club_over_more_tasks(spark, sf0001, monkeyp
 
 def test_bills_over_time_spread_a_larger_club_over_more_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(base, "ROWS_A_TASK", 50)
-    t = load_tables(spark, sf0001, ["past_enrollments", "enrollments"])
-    plan = plan_text(reports.member_bill_history(spark, sf0001))
-    tasks = {int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)}
-    assert tasks == {sum(table.count() for table in t.values()) // 50}
+    t = load_tables(spark, sf0001, ["past_enrollments", "enrollments", "enrollment_changes", *history.TRACKED])
+    histories = [t[name] for name in history.TRACKED]
+    rows = {name: t[name].count() for name in ("past_enrollments", "enrollments", "enrollment_changes")}
+    by_the_day = history.prorated_bills(t["enrollments"], t["enrollment_changes"], *histories, reports.BILLED_MONTHS)
+    for bills, dealt in ((reports.member_bill_history(spark, sf0001), "past_enrollments"),
+                         (by_the_day, "enrollment_changes")):
+        tasks = {int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_text(bills))}
+        assert tasks == {(rows["enrollments"] + rows[dealt]) // 50}
