@@ -117,6 +117,17 @@ def string_weights(strings: DataFrame) -> DataFrame:
     return known.union(after.select("history", F.log(left_over("toxic") / left_over("ordinary"))))
 
 
+def keyed_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Weights with the keys of their strings in place of the strings."""
+    for batch in batches:
+        sizes = batch["string"].str.len()
+        for size in (ORDER, ORDER - 1):
+            part = batch[sizes == size]
+            codes = part["string"].to_numpy(f"<U{size}").view(np.uint32).reshape(-1, size)
+            yield pd.DataFrame({"key": keys(codes).view(np.int64),
+                                "weight": part["weight"].to_numpy(np.float32)})
+
+
 @dataclass(frozen=True)
 class Model:
     """Weights by the sorted keys of their strings, and the logistic curve's
@@ -198,12 +209,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         if strings.filter("toxic + ordinary > 0").count() <= most_strings:
             break
         share /= 2
-    table = string_weights(strings).toPandas()
-    codes = [np.array([s for s in table["string"] if len(s) == size], f"<U{size}")
-             .view(np.uint32).reshape(-1, size) for size in (ORDER, ORDER - 1)]
-    long = table["string"].str.len() == ORDER
-    found = np.concatenate([keys(part) for part in codes])
-    weights = np.concatenate([table["weight"][long], table["weight"][~long]]).astype(np.float32)
+    # as Arrow columns of numbers: as rows, millions of strings would fill the driver's memory
+    table = string_weights(strings).mapInPandas(keyed_weights, "key long, weight float").toArrow()
+    found, weights = table["key"].to_numpy().view(np.uint64), table["weight"].to_numpy()
     order = np.argsort(found)
     model = Model(found[order], weights[order], np.zeros(2 + len(THRESHOLDS)))
 

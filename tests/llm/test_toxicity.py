@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -95,6 +96,22 @@ def test_a_small_sample_of_labels_still_learns(corpus):
     assert toxicity.score(docs, model).filter("toxicity >= 0").count() == docs.count()
 
 
+def test_training_holds_few_bytes_a_string_on_the_driver(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(100)))
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    tracemalloc.start()
+    try:
+        model = toxicity.train(docs, labels)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.strings) > 100_000
+    assert most < 60 * len(model.strings)
+
+
 def test_without_labels_every_score_is_even(corpus):
     docs, labels = corpus
     for known in (labels.filter("false"), labels.filter("doc_id > 99998")):
